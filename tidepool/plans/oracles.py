@@ -1,0 +1,7 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return.
+
+Each statement runs over the input tables registered as views under their
+names; tests compare the Spark job with it.
+"""
+
+ORACLES: dict[str, str] = {}
