@@ -1,25 +1,24 @@
-"""Quality rules over parsed runs of one or more imports."""
+"""Quality rules over parsed runs of one or more imports.
+
+All runs of all imports are evaluated together: one scan of the staged
+rows counts every row-level rule of every staging table (each count is
+guarded by the run's import), and one more aggregation serves all
+``UNIQUE`` rules.
+"""
 
 from __future__ import annotations
 
-from functools import reduce
 from typing import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidepool.operators import quality as Q
 from tidepool.plans.landing import Landing, wide
 from tidepool.spec import QualityRule
 
 
-def staged_columns(runs: DataFrame, names_col: str = "names") -> list[str]:
-    """Distinct staged column names over runs (header names only reach the
-    driver, never data)."""
-    rows = runs.select(F.explode(names_col).alias("n")).distinct().collect()
-    return sorted(r.n for r in rows)
-
-
 def rule_results(
     landing: Landing,
     runs: DataFrame,
@@ -35,38 +34,106 @@ def rule_results(
     keys).  Rows come either from ``records`` (``keys`` + ``names`` +
     ``fields``, parsed rows) or from ``staged`` (``keys`` + one STRING
     column per staged column, e.g. read back from the staging table).
+    Returns ``keys`` + rule_id, status, rows_failed, error_message.
     """
     rules = landing.rules if rules is None else rules
     keys = list(keys)
     spark = landing.spark
-    imports = [r.import_name for r in runs.select("import_name").distinct().collect()]
+    cols_by_import: dict[str, set[str]] = {}
+    for r in runs.select("import_name", F.explode_outer("names").alias("n")).distinct().collect():
+        cols_by_import.setdefault(r.import_name, set())
+        if r.n is not None:
+            cols_by_import[r.import_name].add(r.n)
     by_table: dict[str, list[str]] = {}
-    for imp in imports:
+    for imp in sorted(cols_by_import):
         by_table.setdefault(landing.specs[imp].staging_table, []).append(imp)
-    parts = []
+    compiled: list[tuple[list[str], Q.CompiledRule]] = []
     for table, imps in sorted(by_table.items()):
-        active = Q.active_rules_for(rules, table)
-        if not active:
-            continue
-        t_runs = runs.where(F.col("import_name").isin(imps))
-        cols = staged_columns(t_runs)
+        cols = sorted(set().union(*[cols_by_import[i] for i in imps]))
         probe = Q.probe_frame(spark, cols)
-        compiled = [Q.compile_rule(r, probe, ignore_case) for r in active]
-        needed = sorted({c for cr in compiled if cr.error is None for c in cr.columns})
-        if staged is not None:
-            have = set(staged.columns)
-            rows = staged.where(F.col("import_name").isin(imps)).select(
-                *keys, *[(Q.q(c) if c in have else F.lit(None).cast("string")).alias(c) for c in needed]
-            )
-        else:
-            rows = wide(records.where(F.col("import_name").isin(imps)), keys, needed)
-        parts.append(Q.evaluate(t_runs, rows, keys, compiled))
-    if not parts:
-        schema = runs.select(*keys).schema
-        for name, typ in (("rule_id", "int"), ("status", "string"), ("rows_failed", "bigint"), ("error_message", "string")):
-            schema = schema.add(name, typ)
+        for r in Q.active_rules_for(rules, table):
+            compiled.append((imps, Q.compile_rule(r, probe, ignore_case)))
+    schema = runs.select(*keys).schema
+    for name, typ in (("rule_id", T.IntegerType()), ("status", T.StringType()), ("rows_failed", T.LongType()), ("error_message", T.StringType())):
+        schema = schema.add(name, typ)
+    if not compiled:
         return spark.createDataFrame([], schema)
-    return reduce(lambda a, b: a.unionByName(b), parts)
+
+    # Spark resolves names without regard to case, so tables whose columns
+    # differ only in case are evaluated in separate passes.
+    groups: list[tuple[dict[str, str], list]] = []
+    for table, imps in sorted(by_table.items()):
+        mine = [(i, c) for i, c in compiled if i == imps]
+        cols = {c for _, cr in mine if cr.error is None for c in cr.columns}
+        for seen, members in groups:
+            if all(seen.get(c.lower(), c) == c for c in cols):
+                seen.update({c.lower(): c for c in cols})
+                members.extend(mine)
+                break
+        else:
+            groups.append(({c.lower(): c for c in cols}, list(mine)))
+    parts = [_evaluate(runs, records, staged, keys, members) for _, members in groups if members]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _evaluate(runs, records, staged, keys, compiled) -> DataFrame:
+    needed = sorted({c for _, cr in compiled if cr.error is None for c in cr.columns})
+    if staged is not None:
+        have = set(staged.columns)
+        rows = staged.select(*keys, *[(Q.q(c) if c in have else F.lit(None).cast("string")).alias(c) for c in needed])
+    else:
+        rows = wide(records, keys, needed)
+    imp_col = F.col("import_name")
+
+    per_run = runs.select(*keys, "names")
+    row_rules = [(imps, c) for imps, c in compiled if c.condition is not None]
+    if row_rules:
+        aggs = [F.count_if(imp_col.isin(imps) & c.condition).alias(f"_n{c.rule_id}") for imps, c in row_rules]
+        per_run = per_run.join(rows.groupBy(*keys).agg(*aggs), keys, "left")
+    uniq = [(imps, c) for imps, c in compiled if c.unique_column is not None]
+    if uniq:
+        pairs = F.filter(
+            F.array(*[
+                F.when(imp_col.isin(imps), F.struct(F.lit(c.rule_id).alias("rid"), Q.q(c.unique_column).alias("v")))
+                for imps, c in uniq
+            ]),
+            lambda x: x.isNotNull(),
+        )
+        dup = (
+            rows.select(*keys, F.inline(pairs)).groupBy(*keys, "rid", "v").count().where("count > 1")
+            .groupBy(*keys).pivot("rid", [c.rule_id for _, c in uniq]).count()
+        )
+        dup = dup.select(*keys, *[F.col(str(c.rule_id)).alias(f"_n{c.rule_id}") for _, c in uniq])
+        per_run = per_run.join(dup, keys, "left")
+
+    structs = []
+    for imps, c in compiled:
+        if c.error is not None:
+            status, n, msg = F.lit("ERROR"), F.lit(0).cast("bigint"), F.lit(c.error)
+        else:
+            present = F.lit(True)
+            for col in c.columns:
+                present = present & F.array_contains(F.col("names"), col)
+            cnt = F.coalesce(F.col(f"_n{c.rule_id}"), F.lit(0)).cast("bigint")
+            status = F.when(~present, "ERROR").when(cnt > 0, "FAIL").otherwise("PASS")
+            n = F.when(present, cnt).otherwise(F.lit(0).cast("bigint"))
+            msg = F.when(~present, F.lit("column not found: " + ", ".join(c.columns))).otherwise(F.lit(None).cast("string"))
+        structs.append(
+            F.when(
+                imp_col.isin(imps),
+                F.struct(
+                    F.lit(c.rule_id).cast("int").alias("rule_id"), status.alias("status"),
+                    n.alias("rows_failed"), msg.alias("error_message"),
+                ),
+            )
+        )
+    out = per_run.select(*keys, F.explode(F.filter(F.array(*structs), lambda x: x.isNotNull())).alias("r"))
+    return out.select(*keys, "r.*")
+
+
 
 
 def gate_for_runs(landing: Landing, runs: DataFrame, results: DataFrame, keys: Sequence[str]) -> DataFrame:
