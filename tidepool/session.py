@@ -39,3 +39,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+def ship_python_code() -> None:
+    """Make this package's Python functions travel with the tasks that use
+    them (pickled by value), so executors need no installed copy."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules["tidepool"])
