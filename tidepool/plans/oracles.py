@@ -1,7 +1,223 @@
 """Reference SQL (DuckDB dialect) stating what some jobs return.
 
 Each statement runs over the input tables registered as views under their
-names; tests compare the Spark job with it.
+names; tests compare the Spark job with it.  Only jobs whose result SQL can
+state exactly are listed.
 """
 
-ORACLES: dict[str, str] = {}
+CHECK_NOT_NULL = """
+SELECT column_name, rows_failed FROM (
+  SELECT count(*) FILTER (WHERE journal_id IS NULL) AS journal_id,
+         count(*) FILTER (WHERE journal_line IS NULL) AS journal_line,
+         count(*) FILTER (WHERE business_unit IS NULL) AS business_unit,
+         count(*) FILTER (WHERE account IS NULL) AS account,
+         count(*) FILTER (WHERE dept_id IS NULL) AS dept_id,
+         count(*) FILTER (WHERE vendor_id IS NULL) AS vendor_id,
+         count(*) FILTER (WHERE posting_date IS NULL) AS posting_date,
+         count(*) FILTER (WHERE amount IS NULL) AS amount,
+         count(*) FILTER (WHERE currency IS NULL) AS currency,
+         count(*) FILTER (WHERE line_descr IS NULL) AS line_descr,
+         count(*) FILTER (WHERE load_timestamp IS NULL) AS load_timestamp
+  FROM gl_postings) UNPIVOT (rows_failed FOR column_name IN (*))
+"""
+
+CHECK_UNIQUE = """
+WITH v AS (
+  SELECT 'journal_id' AS column_name, journal_id AS v FROM gl_postings
+  UNION ALL SELECT 'vendor_id', vendor_id FROM gl_postings
+  UNION ALL SELECT 'dept_id', dept_id FROM gl_postings),
+d AS (SELECT column_name, v FROM v GROUP BY column_name, v HAVING count(*) > 1)
+SELECT c.column_name, count(d.column_name) AS rows_failed
+FROM (VALUES ('journal_id'), ('vendor_id'), ('dept_id')) c(column_name)
+LEFT JOIN d ON d.column_name = c.column_name GROUP BY c.column_name
+"""
+
+CHECK_IN_SET = """
+SELECT 'exact' AS variant, count(*) FILTER (WHERE currency NOT IN ('USD','EUR','GBP','CAD','MXN','AUD','JPY')) AS rows_failed FROM gl_postings
+UNION ALL
+SELECT 'ignore_case', count(*) FILTER (WHERE lower(rtrim(currency)) NOT IN ('usd','eur','gbp','cad','mxn','aud','jpy')) FROM gl_postings
+UNION ALL
+SELECT 'with_null', 0
+"""
+
+CHECK_PREDICATE = """
+SELECT 'amount < 0' AS expression, count(*) FILTER (WHERE amount < 0) AS rows_failed FROM gl_postings
+UNION ALL SELECT 'abs(amount) > 100000', count(*) FILTER (WHERE abs(amount) > 100000) FROM gl_postings
+UNION ALL SELECT 'load_timestamp < posting_date', count(*) FILTER (WHERE load_timestamp < posting_date) FROM gl_postings
+UNION ALL SELECT 'currency IS NULL AND amount IS NOT NULL', count(*) FILTER (WHERE currency IS NULL AND amount IS NOT NULL) FROM gl_postings
+"""
+
+CHECK_PATTERN = """
+SELECT 'dept_id' AS column_name, 'D____' AS pattern,
+       count(*) FILTER (WHERE dept_id IS NOT NULL AND NOT regexp_full_match(dept_id, 'D....', 's')) AS rows_failed FROM gl_postings
+UNION ALL SELECT 'vendor_id', '%[0-9]',
+       count(*) FILTER (WHERE vendor_id IS NOT NULL AND NOT regexp_full_match(vendor_id, '.*[0-9]', 's')) FROM gl_postings
+UNION ALL SELECT 'account', '0[1-4]%',
+       count(*) FILTER (WHERE account IS NOT NULL AND NOT regexp_full_match(account, '0[1-4].*', 's')) FROM gl_postings
+"""
+
+LOAD_FRESHNESS = """
+SELECT max(load_timestamp) AS last_load,
+       CAST(floor(epoch_us(TIMESTAMP '2026-07-01 00:00:00' - max(load_timestamp)) / 1000000) AS BIGINT) AS age_seconds
+FROM gl_postings
+"""
+
+SCAN_TABLE = """
+SELECT journal_id, journal_line, amount, load_timestamp FROM gl_postings WHERE currency = 'USD'
+"""
+
+DESTINATION_DUPLICATES = """
+WITH v AS (
+  SELECT journal_id, journal_line, count(*) AS n FROM gl_postings
+  WHERE journal_id IS NOT NULL AND journal_line IS NOT NULL
+  GROUP BY ALL)
+SELECT journal_id, journal_line, sum(n)::BIGINT AS rows, count(*)::BIGINT AS versions
+FROM (SELECT journal_id, journal_line, business_unit, account, dept_id, vendor_id, posting_date, amount,
+             currency, line_descr, load_timestamp, count(*) AS n
+      FROM gl_postings WHERE journal_id IS NOT NULL AND journal_line IS NOT NULL GROUP BY ALL)
+GROUP BY journal_id, journal_line HAVING sum(n) > 1
+"""
+
+GL_PERIOD_SUMMARY = """
+SELECT date_trunc('month', g.posting_date)::DATE AS month, g.business_unit, a.category,
+       count(*)::BIGINT AS rows, sum(g.amount) AS amount_total
+FROM gl_postings g LEFT JOIN account_codes a ON g.account = a.account
+GROUP BY ALL
+"""
+
+DURATION_SECONDS = """
+SELECT run_id, asset_name, start_time, end_time,
+       (floor(epoch_us(end_time) / 1000000) - floor(epoch_us(start_time) / 1000000))::BIGINT AS duration_seconds
+FROM run_log
+"""
+
+RUN_DURATION_REPORT = """
+WITH s AS (
+  SELECT import_name, rows_processed,
+         (floor(epoch_us(end_time) / 1000000) - floor(epoch_us(start_time) / 1000000))::BIGINT AS d
+  FROM run_log WHERE starts_with(asset_name, 'extract_and_load_'))
+SELECT import_name, count(*)::BIGINT AS steps, max(d)::BIGINT AS max_duration, avg(d)::DOUBLE AS mean_duration,
+       (sum(rows_processed) FILTER (WHERE rows_processed IS NOT NULL AND d > 0))
+         / nullif(sum(d) FILTER (WHERE rows_processed IS NOT NULL AND d > 0), 0) AS rows_per_second
+FROM s GROUP BY import_name
+"""
+
+RUN_LOG_AUDIT = """
+WITH r AS (
+  SELECT run_id, import_name, min(start_time)::DATE AS run_date,
+         CASE WHEN bool_or(status = 'FAILURE') THEN 'FAILURE'
+              WHEN bool_and(status = 'SKIPPED') THEN 'SKIPPED' ELSE 'SUCCESS' END AS outcome,
+         sum(rows_processed) FILTER (WHERE starts_with(asset_name, 'extract_and_load_')) AS rows_loaded
+  FROM run_log GROUP BY run_id, import_name)
+SELECT import_name, run_date, count(*)::BIGINT AS runs,
+       count(*) FILTER (WHERE outcome = 'SUCCESS')::BIGINT AS succeeded,
+       count(*) FILTER (WHERE outcome = 'FAILURE')::BIGINT AS failed,
+       count(*) FILTER (WHERE outcome = 'SKIPPED')::BIGINT AS skipped,
+       coalesce(sum(rows_loaded), 0)::BIGINT AS rows_loaded
+FROM r GROUP BY import_name, run_date
+"""
+
+LOAD_SESSIONS = """
+WITH l AS (
+  SELECT DISTINCT import_name, run_id, end_time AS loaded_at FROM run_log
+  WHERE status = 'SUCCESS' AND starts_with(asset_name, 'transform_')),
+g AS (
+  SELECT *, CASE WHEN lag(loaded_at) OVER w IS NULL
+                   OR epoch_us(loaded_at) - epoch_us(lag(loaded_at) OVER w) >= 120000000 THEN 1 ELSE 0 END AS new
+  FROM l WINDOW w AS (PARTITION BY import_name ORDER BY loaded_at, run_id)),
+s AS (
+  SELECT *, sum(new) OVER (PARTITION BY import_name ORDER BY loaded_at, run_id ROWS UNBOUNDED PRECEDING)::INT AS session_no FROM g)
+SELECT import_name, run_id, loaded_at, session_no,
+       session_no = max(session_no) OVER (PARTITION BY import_name) AS is_last
+FROM s
+"""
+
+ROOT_CAUSE = """
+WITH d AS (
+  SELECT posting_date::DATE AS day, amount, business_unit, account, dept_id, currency FROM gl_postings
+  WHERE posting_date::DATE IN (DATE '2026-03-31', DATE '2026-03-30')),
+u AS (
+  SELECT 'business_unit' AS dimension, business_unit AS segment, day, amount FROM d
+  UNION ALL SELECT 'account', account, day, amount FROM d
+  UNION ALL SELECT 'dept_id', dept_id, day, amount FROM d
+  UNION ALL SELECT 'currency', currency, day, amount FROM d),
+a AS (
+  SELECT dimension, segment,
+         coalesce(sum(amount) FILTER (WHERE day = DATE '2026-03-31'), 0)::DOUBLE AS current,
+         coalesce(sum(amount) FILTER (WHERE day = DATE '2026-03-30'), 0)::DOUBLE AS previous
+  FROM u GROUP BY dimension, segment)
+SELECT dimension, segment, current, previous, current - previous AS change,
+       row_number() OVER (PARTITION BY dimension ORDER BY abs(current - previous) DESC, segment ASC NULLS FIRST)::INT AS rank
+FROM a
+"""
+
+PAYLOAD_FAILURES = """
+WITH p AS (
+  SELECT *, CASE WHEN body IS NOT NULL AND trim(body) <> '' AND json_valid(body) THEN body END AS doc FROM api_payloads),
+r AS (SELECT *, CASE WHEN doc IS NOT NULL THEN json_extract(doc, '$.data.results') END AS res FROM p)
+SELECT source_name, fetched_at::DATE AS day, count(*)::BIGINT AS responses,
+       count(*) FILTER (WHERE status_code <> 200)::BIGINT AS error_status,
+       count(*) FILTER (WHERE status_code = 200 AND doc IS NULL)::BIGINT AS malformed,
+       count(*) FILTER (WHERE status_code = 200 AND doc IS NOT NULL
+                        AND (res IS NULL OR json_type(res) = 'NULL'
+                             OR (json_type(res) = 'ARRAY' AND json_array_length(res) = 0)))::BIGINT AS no_records
+FROM r GROUP BY ALL
+"""
+
+_MATCH = """
+WITH specs AS (SELECT * FROM import_specs WHERE monitored_directory IS NOT NULL),
+f AS (SELECT drop_id, path, modified_at, regexp_extract(path, '^(.*)/[^/]*$', 1) AS folder,
+             regexp_extract(path, '[^/]*$', 0) AS file_name FROM file_drops),
+m AS (SELECT s.import_name, f.drop_id, f.path, f.modified_at FROM f JOIN specs s
+      ON f.folder = rtrim(s.monitored_directory, '/') AND f.file_name GLOB s.file_pattern
+      AND NOT starts_with(f.file_name, '~$'))
+"""
+
+SCAN_LATEST_FILE = _MATCH + """
+SELECT import_name, arg_max(drop_id, (modified_at, drop_id)) AS drop_id,
+       arg_max(path, (modified_at, drop_id)) AS path, max(modified_at) AS modified_at
+FROM m GROUP BY import_name
+"""
+
+INGEST_CHANGED_FILES = _MATCH + """
+SELECT import_name, drop_id, path, modified_at FROM (
+  SELECT *, max(modified_at) OVER (PARTITION BY import_name ORDER BY drop_id
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS cursor_at FROM m)
+WHERE cursor_at IS NULL OR modified_at > cursor_at
+"""
+
+LATE_FILES = _MATCH + """
+SELECT import_name, drop_id, path, modified_at, cursor_at FROM (
+  SELECT *, max(modified_at) OVER (PARTITION BY import_name ORDER BY drop_id
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS cursor_at FROM m)
+WHERE cursor_at >= modified_at
+"""
+
+DUPLICATE_FILES = """
+WITH d AS (SELECT drop_id, path, content FROM file_drops WHERE content IS NOT NULL AND octet_length(content) > 0)
+SELECT d.drop_id, d.path, f.first_drop_id
+FROM d JOIN (SELECT content, min(drop_id) AS first_drop_id FROM d GROUP BY content) f ON d.content = f.content
+WHERE d.drop_id <> f.first_drop_id
+"""
+
+ORACLES: dict[str, str] = {
+    "check_not_null": CHECK_NOT_NULL,
+    "check_unique": CHECK_UNIQUE,
+    "check_in_set": CHECK_IN_SET,
+    "check_predicate": CHECK_PREDICATE,
+    "check_pattern": CHECK_PATTERN,
+    "load_freshness": LOAD_FRESHNESS,
+    "scan_table": SCAN_TABLE,
+    "destination_duplicates": DESTINATION_DUPLICATES,
+    "gl_period_summary": GL_PERIOD_SUMMARY,
+    "duration_seconds": DURATION_SECONDS,
+    "run_duration_report": RUN_DURATION_REPORT,
+    "run_log_audit": RUN_LOG_AUDIT,
+    "load_sessions": LOAD_SESSIONS,
+    "root_cause": ROOT_CAUSE,
+    "payload_failures": PAYLOAD_FAILURES,
+    "scan_latest_file": SCAN_LATEST_FILE,
+    "ingest_changed_files": INGEST_CHANGED_FILES,
+    "late_files": LATE_FILES,
+    "duplicate_files": DUPLICATE_FILES,
+}
