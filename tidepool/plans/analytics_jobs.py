@@ -100,3 +100,25 @@ def cluster_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def semantic_search(spark: SparkSession, base_dir: str) -> DataFrame:
     return cosine_top_k(read_table(spark, base_dir, "embeddings"), "vec_id", "embedding", EMBEDDING_DIM)
+
+
+# Reference SQL (DuckDB, input tables as views) stating what the jobs above return.
+
+ROOT_CAUSE_SQL = """
+WITH d AS (
+  SELECT posting_date::DATE AS day, amount, business_unit, account, dept_id, currency FROM gl_postings
+  WHERE posting_date::DATE IN (DATE '2026-03-31', DATE '2026-03-30')),
+u AS (
+  SELECT 'business_unit' AS dimension, business_unit AS segment, day, amount FROM d
+  UNION ALL SELECT 'account', account, day, amount FROM d
+  UNION ALL SELECT 'dept_id', dept_id, day, amount FROM d
+  UNION ALL SELECT 'currency', currency, day, amount FROM d),
+a AS (
+  SELECT dimension, segment,
+         coalesce(sum(amount) FILTER (WHERE day = DATE '2026-03-31'), 0)::DOUBLE AS current,
+         coalesce(sum(amount) FILTER (WHERE day = DATE '2026-03-30'), 0)::DOUBLE AS previous
+  FROM u GROUP BY dimension, segment)
+SELECT dimension, segment, current, previous, current - previous AS change,
+       row_number() OVER (PARTITION BY dimension ORDER BY abs(current - previous) DESC, segment ASC NULLS FIRST)::INT AS rank
+FROM a
+"""

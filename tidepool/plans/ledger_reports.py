@@ -150,3 +150,86 @@ def scan_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.sql(
         "SELECT journal_id, journal_line, amount, load_timestamp FROM gl_postings WHERE currency = 'USD'"
     )
+
+
+# Reference SQL (DuckDB, input tables as views) stating what the jobs above return.
+
+CHECK_NOT_NULL_SQL = """
+SELECT column_name, rows_failed FROM (
+  SELECT count(*) FILTER (WHERE journal_id IS NULL) AS journal_id,
+         count(*) FILTER (WHERE journal_line IS NULL) AS journal_line,
+         count(*) FILTER (WHERE business_unit IS NULL) AS business_unit,
+         count(*) FILTER (WHERE account IS NULL) AS account,
+         count(*) FILTER (WHERE dept_id IS NULL) AS dept_id,
+         count(*) FILTER (WHERE vendor_id IS NULL) AS vendor_id,
+         count(*) FILTER (WHERE posting_date IS NULL) AS posting_date,
+         count(*) FILTER (WHERE amount IS NULL) AS amount,
+         count(*) FILTER (WHERE currency IS NULL) AS currency,
+         count(*) FILTER (WHERE line_descr IS NULL) AS line_descr,
+         count(*) FILTER (WHERE load_timestamp IS NULL) AS load_timestamp
+  FROM gl_postings) UNPIVOT (rows_failed FOR column_name IN (*))
+"""
+
+CHECK_UNIQUE_SQL = """
+WITH v AS (
+  SELECT 'journal_id' AS column_name, journal_id AS v FROM gl_postings
+  UNION ALL SELECT 'vendor_id', vendor_id FROM gl_postings
+  UNION ALL SELECT 'dept_id', dept_id FROM gl_postings),
+d AS (SELECT column_name, v FROM v GROUP BY column_name, v HAVING count(*) > 1)
+SELECT c.column_name, count(d.column_name) AS rows_failed
+FROM (VALUES ('journal_id'), ('vendor_id'), ('dept_id')) c(column_name)
+LEFT JOIN d ON d.column_name = c.column_name GROUP BY c.column_name
+"""
+
+CHECK_IN_SET_SQL = """
+SELECT 'exact' AS variant, count(*) FILTER (WHERE currency NOT IN ('USD','EUR','GBP','CAD','MXN','AUD','JPY')) AS rows_failed FROM gl_postings
+UNION ALL
+SELECT 'ignore_case', count(*) FILTER (WHERE lower(rtrim(currency)) NOT IN ('usd','eur','gbp','cad','mxn','aud','jpy')) FROM gl_postings
+UNION ALL
+SELECT 'with_null', 0
+"""
+
+CHECK_PREDICATE_SQL = """
+SELECT 'amount < 0' AS expression, count(*) FILTER (WHERE amount < 0) AS rows_failed FROM gl_postings
+UNION ALL SELECT 'abs(amount) > 100000', count(*) FILTER (WHERE abs(amount) > 100000) FROM gl_postings
+UNION ALL SELECT 'load_timestamp < posting_date', count(*) FILTER (WHERE load_timestamp < posting_date) FROM gl_postings
+UNION ALL SELECT 'currency IS NULL AND amount IS NOT NULL', count(*) FILTER (WHERE currency IS NULL AND amount IS NOT NULL) FROM gl_postings
+"""
+
+CHECK_PATTERN_SQL = """
+SELECT 'dept_id' AS column_name, 'D____' AS pattern,
+       count(*) FILTER (WHERE dept_id IS NOT NULL AND NOT regexp_full_match(dept_id, 'D....', 's')) AS rows_failed FROM gl_postings
+UNION ALL SELECT 'vendor_id', '%[0-9]',
+       count(*) FILTER (WHERE vendor_id IS NOT NULL AND NOT regexp_full_match(vendor_id, '.*[0-9]', 's')) FROM gl_postings
+UNION ALL SELECT 'account', '0[1-4]%',
+       count(*) FILTER (WHERE account IS NOT NULL AND NOT regexp_full_match(account, '0[1-4].*', 's')) FROM gl_postings
+"""
+
+LOAD_FRESHNESS_SQL = """
+SELECT max(load_timestamp) AS last_load,
+       CAST(floor(epoch_us(TIMESTAMP '2026-07-01 00:00:00' - max(load_timestamp)) / 1000000) AS BIGINT) AS age_seconds
+FROM gl_postings
+"""
+
+SCAN_TABLE_SQL = """
+SELECT journal_id, journal_line, amount, load_timestamp FROM gl_postings WHERE currency = 'USD'
+"""
+
+DESTINATION_DUPLICATES_SQL = """
+WITH v AS (
+  SELECT journal_id, journal_line, count(*) AS n FROM gl_postings
+  WHERE journal_id IS NOT NULL AND journal_line IS NOT NULL
+  GROUP BY ALL)
+SELECT journal_id, journal_line, sum(n)::BIGINT AS rows, count(*)::BIGINT AS versions
+FROM (SELECT journal_id, journal_line, business_unit, account, dept_id, vendor_id, posting_date, amount,
+             currency, line_descr, load_timestamp, count(*) AS n
+      FROM gl_postings WHERE journal_id IS NOT NULL AND journal_line IS NOT NULL GROUP BY ALL)
+GROUP BY journal_id, journal_line HAVING sum(n) > 1
+"""
+
+GL_PERIOD_SUMMARY_SQL = """
+SELECT date_trunc('month', g.posting_date)::DATE AS month, g.business_unit, a.category,
+       count(*)::BIGINT AS rows, sum(g.amount) AS amount_total
+FROM gl_postings g LEFT JOIN account_codes a ON g.account = a.account
+GROUP BY ALL
+"""

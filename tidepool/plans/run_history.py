@@ -93,3 +93,53 @@ def load_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     return sessionize(loads, "import_name", "loaded_at", "run_id", SESSION_GAP_SECONDS).select(
         "import_name", "run_id", "loaded_at", "session_no", "is_last"
     )
+
+
+# Reference SQL (DuckDB, input tables as views) stating what the jobs above return.
+
+DURATION_SECONDS_SQL = """
+SELECT run_id, asset_name, start_time, end_time,
+       (floor(epoch_us(end_time) / 1000000) - floor(epoch_us(start_time) / 1000000))::BIGINT AS duration_seconds
+FROM run_log
+"""
+
+RUN_DURATION_REPORT_SQL = """
+WITH s AS (
+  SELECT import_name, rows_processed,
+         (floor(epoch_us(end_time) / 1000000) - floor(epoch_us(start_time) / 1000000))::BIGINT AS d
+  FROM run_log WHERE starts_with(asset_name, 'extract_and_load_'))
+SELECT import_name, count(*)::BIGINT AS steps, max(d)::BIGINT AS max_duration, avg(d)::DOUBLE AS mean_duration,
+       (sum(rows_processed) FILTER (WHERE rows_processed IS NOT NULL AND d > 0))
+         / nullif(sum(d) FILTER (WHERE rows_processed IS NOT NULL AND d > 0), 0) AS rows_per_second
+FROM s GROUP BY import_name
+"""
+
+RUN_LOG_AUDIT_SQL = """
+WITH r AS (
+  SELECT run_id, import_name, min(start_time)::DATE AS run_date,
+         CASE WHEN bool_or(status = 'FAILURE') THEN 'FAILURE'
+              WHEN bool_and(status = 'SKIPPED') THEN 'SKIPPED' ELSE 'SUCCESS' END AS outcome,
+         sum(rows_processed) FILTER (WHERE starts_with(asset_name, 'extract_and_load_')) AS rows_loaded
+  FROM run_log GROUP BY run_id, import_name)
+SELECT import_name, run_date, count(*)::BIGINT AS runs,
+       count(*) FILTER (WHERE outcome = 'SUCCESS')::BIGINT AS succeeded,
+       count(*) FILTER (WHERE outcome = 'FAILURE')::BIGINT AS failed,
+       count(*) FILTER (WHERE outcome = 'SKIPPED')::BIGINT AS skipped,
+       coalesce(sum(rows_loaded), 0)::BIGINT AS rows_loaded
+FROM r GROUP BY import_name, run_date
+"""
+
+LOAD_SESSIONS_SQL = """
+WITH l AS (
+  SELECT DISTINCT import_name, run_id, end_time AS loaded_at FROM run_log
+  WHERE status = 'SUCCESS' AND starts_with(asset_name, 'transform_')),
+g AS (
+  SELECT *, CASE WHEN lag(loaded_at) OVER w IS NULL
+                   OR epoch_us(loaded_at) - epoch_us(lag(loaded_at) OVER w) >= 120000000 THEN 1 ELSE 0 END AS new
+  FROM l WINDOW w AS (PARTITION BY import_name ORDER BY loaded_at, run_id)),
+s AS (
+  SELECT *, sum(new) OVER (PARTITION BY import_name ORDER BY loaded_at, run_id ROWS UNBOUNDED PRECEDING)::INT AS session_no FROM g)
+SELECT import_name, run_id, loaded_at, session_no,
+       session_no = max(session_no) OVER (PARTITION BY import_name) AS is_last
+FROM s
+"""
