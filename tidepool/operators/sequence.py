@@ -31,3 +31,21 @@ def number_rows(df: DataFrame, group: Sequence[str], order: Sequence[str], name:
     j = b.join(offsets, group + bkey)
     inner = Window.partitionBy(*group, *bkey).orderBy(last)
     return j.withColumn(name, (F.col("_off") + F.row_number().over(inner)).cast("int")).drop("_b", "_off")
+
+
+def running_max_before(df: DataFrame, group: Sequence[str], order: str, value: str, name: str, bucket: int = BUCKET) -> DataFrame:
+    """Add ``name``: the greatest ``value`` among earlier rows of the group
+    (by ``order``), NULL for the first row.
+
+    Computed as a prefix maximum over per-bucket maxima (a small window over
+    buckets) plus a running maximum inside each bucket, so a group holding
+    a large share of all rows is still spread over many tasks.
+    """
+    group = list(group)
+    b = df.withColumn("_b", F.floor(F.col(order) / F.lit(bucket)))
+    bmax = b.groupBy(*group, "_b").agg(F.max(value).alias("_bm"))
+    w = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = bmax.withColumn("_pm", F.max("_bm").over(w)).drop("_bm")
+    j = b.join(prefix, group + ["_b"])
+    inner = Window.partitionBy(*group, "_b").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return j.withColumn(name, F.greatest(F.col("_pm"), F.max(value).over(inner))).drop("_b", "_pm")

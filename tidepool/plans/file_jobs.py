@@ -18,6 +18,7 @@ from tidepool.functions import typing as TY
 from tidepool.operators.columns import fill_flag_columns as fill_flags
 from tidepool.operators.columns import map_by_position as pair_by_position
 from tidepool.operators.load import stamp_load_time as stamp
+from tidepool.operators.sequence import running_max_before
 from tidepool.operators.staging import StagingTable, run_id_for
 from tidepool.plans.landing import Landing, is_zip, mapped_names, parse_import_files
 from tidepool.session import scratch_path
@@ -111,8 +112,7 @@ def watched(landing: Landing) -> DataFrame:
     """Matching drops of every import with a cursor: the greatest file time
     among earlier-arriving matching drops of the same import."""
     m = landing.matched().select("import_name", "drop_id", "path", "modified_at")
-    w = Window.partitionBy("import_name").orderBy("drop_id").rowsBetween(Window.unboundedPreceding, -1)
-    return m.withColumn("cursor_at", F.max("modified_at").over(w))
+    return running_max_before(m, ["import_name"], "drop_id", "modified_at", "cursor_at")
 
 
 def ingest_changed_files(spark: SparkSession, base_dir: str) -> DataFrame:
