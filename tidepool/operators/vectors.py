@@ -13,7 +13,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.session import checkpoint_root, ship_python_code
+from tidepool.session import checkpoint_root, materialize, scratch_path, ship_python_code
 
 
 def valid_vectors(df: DataFrame, col: str, dim: int) -> DataFrame:
@@ -82,7 +82,7 @@ def cosine_top_k(df: DataFrame, id_col: str, col: str, dim: int, k: int = 5, blo
     v = v.withColumn("_norm", norm).where(F.col("_norm") > 0)
     v = v.select("_rid", F.col(id_col).alias("vec_id"), F.transform(F.col(col), lambda x: x.cast("double") / F.col("_norm")).alias("unit"))
     # Row ids must agree between the query and candidate sides: fix them once.
-    v = v.checkpoint(eager=True)
+    v = materialize(v, scratch_path(df.sparkSession, "cosine_top_k") + "/vectors")
     n = v.count()
     blocks = max(1, math.ceil(n / block_rows))
     v = v.withColumn("_blk", F.pmod(F.xxhash64("_rid"), F.lit(blocks)).cast("int"))

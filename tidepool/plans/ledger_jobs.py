@@ -38,6 +38,7 @@ def ledger_context(landing: Landing, name: str, seed: "DataFrame | None") -> Imp
         results_path=f"{root}/quality_results",
         run_log=RunLog(spark, f"{root}/run_log"),
         destination=Destination(spark, f"{root}/dest/{spec.destinations[0]}", LEDGER_SCHEMA, seed=seed),
+        work=f"{root}/work",
     )
 
 

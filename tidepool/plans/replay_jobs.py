@@ -12,7 +12,7 @@ from tidepool.operators.quality import q
 from tidepool.operators.staging import StagingTable, run_id_for
 from tidepool.plans.landing import Landing, is_zip, mapped_names, parse_import_files
 from tidepool.plans.rules import gate_for_runs, rule_results
-from tidepool.session import scratch_path
+from tidepool.session import materialize, scratch_path
 from tidepool.sources import delimited as D
 from tidepool.functions.headers import spaces_to_underscores
 
@@ -146,7 +146,8 @@ def replay_all_imports(spark: SparkSession, base_dir: str) -> DataFrame:
         if s.monitored_directory and (not s.parser_function or s.parser_function in PARSERS)
     )
     # Parsed once and kept: every later pass reads the materialised runs.
-    recs = import_records(landing, names).checkpoint(eager=True)
+    root = scratch_path(spark, "replay_all_imports")
+    recs = materialize(import_records(landing, names), f"{root}/_work/records")
     runs_meta = recs.groupBy("import_name", "drop_id").agg(F.first("modified_at").alias("modified_at"), F.first("names").alias("names"))
     results = rule_results(landing, runs_meta, recs, keys=RUN_KEYS)
     gate = gate_for_runs(landing, runs_meta, results, RUN_KEYS)
@@ -165,9 +166,8 @@ def replay_all_imports(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     last_trunc = F.max(F.when(F.col("mode") == "truncate", F.col("drop_id"))).over(Window.partitionBy("destination"))
     loads = loads.withColumn("retained", last_trunc.isNull() | (F.col("drop_id") >= last_trunc))
-    loads = loads.checkpoint(eager=True)
+    loads = materialize(loads, f"{root}/_work/loads")
     kept_runs = loads.where("retained").select("import_name", "drop_id", "destination", "mode", "modified_at")
-    root = scratch_path(spark, "replay_all_imports")
     loaded_counts = []
     for dest in sorted({r.destination for r in kept_runs.select("destination").distinct().collect()}):
         members = kept_runs.where(F.col("destination") == dest)

@@ -49,3 +49,11 @@ def ship_python_code() -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules["tidepool"])
+
+
+def materialize(df, path: str):
+    """Write ``df`` as Parquet at ``path`` (in the shared checkpoint area)
+    and return it read back: lineage is cut, later actions read the
+    columnar copy, and a lost executor cannot force recomputation."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -54,10 +54,21 @@ def unquote(f: Column) -> Column:
     return F.when(quoted, F.replace(body, F.lit('""'), F.lit('"'))).otherwise(f)
 
 
-def split_fields(record: Column, sep: "str | Column" = ",") -> Column:
+def split_pattern(sep: str) -> str:
+    return re.escape(sep)
+
+
+def split_fields(record: Column, sep: "str | Column" = ",", plain: "Column | None" = None) -> Column:
+    """Fields of one record.  Records without a quote character (the usual
+    case) are cut with a plain split; only quoted records go through the
+    RFC 4180 field expression."""
     pattern = F.lit(field_pattern(sep)) if isinstance(sep, str) else sep
-    raw = F.regexp_extract_all(record, pattern, F.lit(0))
-    return F.transform(raw, unquote)
+    if plain is None and isinstance(sep, str):
+        plain = F.lit(split_pattern(sep))
+    quoted = F.transform(F.regexp_extract_all(record, pattern, F.lit(0)), unquote)
+    if plain is None:
+        return quoted
+    return F.when(F.instr(record, '"') == 0, F.split(record, plain, -1)).otherwise(quoted)
 
 
 def parse_records(
@@ -66,26 +77,43 @@ def parse_records(
     pattern: Column,
     keep: Sequence[str] = ("drop_id",),
     header_style: str = "dot",
+    plain: "Column | None" = None,
 ) -> DataFrame:
-    """Data records of decoded text; see :func:`parse_delimited`."""
-    recs = df.select(*keep, split_records(text).alias("_recs"), pattern.alias("_fre"))
+    """Data records of decoded text; see :func:`parse_delimited`.
+    ``pattern`` is the field expression, ``plain`` the separator as a split
+    pattern for records without quotes."""
+    plain = plain if plain is not None else F.lit(None).cast("string")
+    recs = df.select(*keep, split_records(text).alias("_recs"), pattern.alias("_fre"), plain.alias("_spl"))
+    fields = lambda c: split_fields(c, F.col("_fre"), F.col("_spl"))
     with_header = recs.select(
-        *keep, "_recs", "_fre",
-        split_fields(F.get(F.col("_recs"), 0), F.col("_fre")).alias("raw_header"),
+        *keep, "_recs", "_fre", "_spl",
+        fields(F.get(F.col("_recs"), 0)).alias("raw_header"),
     )
     names = dot_names(F.col("raw_header")) if header_style == "dot" else underscore_names(F.col("raw_header"))
     exploded = with_header.select(
-        *keep, "raw_header", "_fre",
+        *keep, "raw_header", "_fre", "_spl",
         names.alias("names"),
         F.posexplode(F.slice(F.col("_recs"), 2, F.greatest(F.size("_recs") - 1, F.lit(0)))).alias("_pos", "_rec"),
     )
+    exploded = spread_records(df, exploded, list(keep))
     return exploded.select(
         *keep, "raw_header", "names",
         (F.col("_pos") + 1).cast("int").alias("record_no"),
-        split_fields(F.col("_rec"), F.col("_fre")).alias("fields"),
+        fields(F.col("_rec")).alias("fields"),
     )
 
 
+def spread_records(source: DataFrame, records: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cutting a file into records happens where the file is read; when the
+    file listing arrives in fewer partitions than the cluster has cores
+    (one big listing file, a few large files), the records are spread by
+    hash before the per-field work so every core takes part."""
+    cores = source.sparkSession.sparkContext.defaultParallelism
+    if source.rdd.getNumPartitions() >= cores:
+        return records
+    return records.repartition(cores, *[F.col(k) for k in keys], F.col("_pos"))
+
+
 def parse_delimited(
     drops: DataFrame,
     sep: str = ",",
@@ -102,7 +130,7 @@ def parse_delimited(
     unchanged).  Header-only and empty files give no rows.
     """
     text = decode_text(F.col("content"), encoding, strip_bom)
-    return parse_records(drops, text, F.lit(field_pattern(sep)), keep, header_style)
+    return parse_records(drops, text, F.lit(field_pattern(sep)), keep, header_style, F.lit(split_pattern(sep)))
 
 
 def extension_of(path: Column) -> Column:
@@ -124,6 +152,14 @@ def separator_by_extension(text: Column, path: Column) -> Column:
     return F.when(ext == "psv", F.lit("|")).when(tab, F.lit("\t")).otherwise(F.lit(","))
 
 
+def split_pattern_for(sep: Column) -> Column:
+    return (
+        F.when(sep == "|", F.lit(split_pattern("|")))
+        .when(sep == "\t", F.lit(split_pattern("\t")))
+        .otherwise(F.lit(split_pattern(",")))
+    )
+
+
 def pattern_for(sep: Column) -> Column:
     return (
         F.when(sep == "|", F.lit(field_pattern("|")))
@@ -139,7 +175,9 @@ def parse_by_extension(
     :func:`text_by_extension` and :func:`separator_by_extension`)."""
     with_text = drops.withColumn("_text", text_by_extension(F.col("content"), F.col("path")))
     with_text = with_text.withColumn("_sep", separator_by_extension(F.col("_text"), F.col("path")))
-    return parse_records(with_text, F.col("_text"), pattern_for(F.col("_sep")), keep, header_style)
+    return parse_records(
+        with_text, F.col("_text"), pattern_for(F.col("_sep")), keep, header_style, split_pattern_for(F.col("_sep"))
+    )
 
 
 def parse_headers(
@@ -156,10 +194,12 @@ def parse_headers(
     if text is None:
         text = text_by_extension(F.col("content"), F.col("path"))
     df = drops.withColumn("_text", text)
+    plain = None
     if pattern is None:
-        pattern = pattern_for(separator_by_extension(F.col("_text"), F.col("path")))
+        sep = separator_by_extension(F.col("_text"), F.col("path"))
+        pattern, plain = pattern_for(sep), split_pattern_for(sep)
     first = F.regexp_extract(F.col("_text"), "^(?:[\\r\\n])*(" + RECORD_PATTERN + ")", 1)
-    h = df.select(*keep, split_fields(first, pattern).alias("raw_header"))
+    h = df.select(*keep, split_fields(first, pattern, plain).alias("raw_header"))
     return h.select(
         *keep,
         "raw_header",

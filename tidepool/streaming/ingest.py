@@ -35,6 +35,7 @@ from tidepool.operators.staging import run_id_for
 from tidepool.plans.landing import Landing, import_headers, parse_import_files
 from tidepool.plans.load_jobs import conform_batches, first_keyed_run
 from tidepool.plans.rules import gate_for_runs, rule_results
+from tidepool.session import materialize
 from tidepool.sources.drops import match_drops, watch_table
 
 DROPS_SCHEMA = T.StructType([
@@ -109,16 +110,20 @@ class LedgerStream:
         loads_meta = meta.withColumn("_prior", prior).where(
             F.col("_prior").isNull() | (F.col("modified_at") > F.col("_prior"))
         ).select("drop_id")
-        loading = matched.join(loads_meta, "drop_id", "left_semi").checkpoint(eager=True)
+        work = f"{self.tables.root}/work/epoch={epoch}"
+        loads_meta = materialize(loads_meta, f"{work}/loading")
+        loading = matched.join(loads_meta, "drop_id", "left_semi")
         runs_meta = loading.select(
             "import_name", "drop_id", "modified_at", (F.coalesce(F.length("content"), F.lit(0)) > 0).alias("non_empty"),
             run_id_for(F.col("import_name"), F.col("drop_id")).alias("run_id"),
         )
         non_empty = loading.where(F.length("content") > 0)
-        records = parse_import_files(self.landing, non_empty)
+        # Parsed once per batch and kept in reliable storage: rules, gate,
+        # conversion and counts all read the same materialised runs.
+        records = materialize(parse_import_files(self.landing, non_empty), f"{work}/records")
         heads = import_headers(self.landing, non_empty, keep=["drop_id", "import_name"])
         results = rule_results(self.landing, heads, records, keys=["drop_id", "import_name"])
-        results = results.withColumn("run_id", run_id_for(F.col("import_name"), F.col("drop_id"))).checkpoint(eager=True)
+        results = materialize(results.withColumn("run_id", run_id_for(F.col("import_name"), F.col("drop_id"))), f"{work}/results")
         gate = gate_for_runs(self.landing, heads, results, ["drop_id", "import_name"])
         passing = gate.where("gate_open").select("drop_id")
         text = T.StructType([f for f in self.schema.fields if f.name != "load_timestamp"])
@@ -133,7 +138,7 @@ class LedgerStream:
             ex_keys = existing.select(*self.keys)
             fresh = fresh.join(ex_keys.join(F.broadcast(fresh.select(*self.keys).distinct()), self.keys, "left_semi").distinct(),
                                self.keys, "left_anti")
-        fresh = fresh.withColumn("run_id", run_id_for(F.lit(self.spec.import_name), F.col("drop_id"))).checkpoint(eager=True)
+        fresh = materialize(fresh.withColumn("run_id", run_id_for(F.lit(self.spec.import_name), F.col("drop_id"))), f"{work}/fresh")
         (
             fresh.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields], "run_id")
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id")
@@ -149,7 +154,8 @@ class LedgerStream:
             "drop_id", "run_id", F.when(ok, "SUCCESS").otherwise("FAILURE").alias("status"), rr.alias("rows_read"),
             F.when(ok, rr - rl).otherwise(0).cast("bigint").alias("rows_removed"), rl.alias("rows_loaded"),
             F.lit(epoch).cast("bigint").alias("epoch"), "modified_at",
-        ).checkpoint(eager=True)
+        )
+        metrics = materialize(metrics, f"{work}/metrics")
         self._log(metrics, results, epoch)
 
     def _log(self, metrics: DataFrame, results: DataFrame, epoch: int) -> None:
