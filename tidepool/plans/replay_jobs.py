@@ -136,6 +136,39 @@ def load_modes(landing: Landing, runs: DataFrame) -> DataFrame:
     return runs.withColumn("method_mode", expr)
 
 
+def _write_destinations(rows: DataFrame, dests, cols_of, keys_of, path: str) -> DataFrame:
+    """Final rows of several destinations in one write, keyed appends
+    deduplicated (the rows of the first load carrying a key win; a
+    truncating load keeps all its rows).  Returns retained rows per run."""
+    cols = sorted(set().union(*[cols_of[d] for d in dests]))
+    wide_rows = rows.select(
+        "destination", "import_name", "drop_id", "record_no", "mode",
+        *[D.pick(F.col("names"), F.col("fields"), c).alias(c) for c in cols],
+        F.col("modified_at").cast("timestamp_ntz").alias("load_timestamp"),
+    )
+    key = F.lit(None).cast("string")
+    key_null = F.lit(True)
+    for dest in dests:
+        ks = [k for k in keys_of.get(dest, []) if k in cols_of[dest]]
+        if not ks:
+            continue
+        here = F.col("destination") == dest
+        key = F.when(here, F.to_json(F.array(*[q(k) for k in ks]))).otherwise(key)
+        key_null = F.when(here, reduce(lambda a, b: a | b, [q(k).isNull() for k in ks])).otherwise(key_null)
+    wide_rows = wide_rows.withColumn("_key", key).withColumn("_knull", key_null)
+    first = wide_rows.where(~F.col("_knull")).groupBy("destination", "_key").agg(F.min("drop_id").alias("_first"))
+    kept = wide_rows.join(first, ["destination", "_key"], "left").where(
+        (F.col("mode") == "truncate") | F.col("_knull") | (F.col("drop_id") == F.col("_first"))
+    )
+    out = kept.select(
+        "destination", *[q(c).alias(spaces_to_underscores(c)) for c in cols], "load_timestamp", "import_name", "drop_id",
+        run_id_for(F.col("import_name"), F.col("drop_id")).alias("run_id"),
+    )
+    out.write.mode("overwrite").partitionBy("destination", "run_id").parquet(path)
+    written = rows.sparkSession.read.parquet(path)
+    return written.groupBy("import_name", "drop_id").agg(F.count(F.lit(1)).alias("rows_retained"))
+
+
 def replay_all_imports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Backfill: every matching file of every file import is one run, in
     arrival order, through its gate, load mode, switch and deduplication.
@@ -167,33 +200,37 @@ def replay_all_imports(spark: SparkSession, base_dir: str) -> DataFrame:
     last_trunc = F.max(F.when(F.col("mode") == "truncate", F.col("drop_id"))).over(Window.partitionBy("destination"))
     loads = loads.withColumn("retained", last_trunc.isNull() | (F.col("drop_id") >= last_trunc))
     loads = materialize(loads, f"{root}/_work/loads")
-    kept_runs = loads.where("retained").select("import_name", "drop_id", "destination", "mode", "modified_at")
-    loaded_counts = []
-    for dest in sorted({r.destination for r in kept_runs.select("destination").distinct().collect()}):
-        members = kept_runs.where(F.col("destination") == dest)
-        imps = sorted({r.import_name for r in members.select("import_name").distinct().collect()})
-        cols = sorted({n for r in recs.where(F.col("import_name").isin(imps)).select(F.explode("names").alias("n")).distinct().collect() for n in [r.n]})
-        rows = recs.join(members.select("import_name", "drop_id", "mode"), ["import_name", "drop_id"]).select(
-            "import_name", "drop_id", "record_no", "mode", *[D.pick(F.col("names"), F.col("fields"), c).alias(c) for c in cols],
-            F.col("modified_at").cast("timestamp_ntz").alias("load_timestamp"),
-        )
-        keys = sorted({k for i in imps for k in landing.specs[i].dedup_keys if k in cols})
-        if keys:
-            nonnull = reduce(lambda a, b: a & b, [q(k).isNotNull() for k in keys])
-            first = rows.where(nonnull).groupBy(*keys).agg(F.min("drop_id").alias("_first"))
-            rows = rows.join(first, keys, "left").where(
-                (F.col("mode") == "truncate") | ~nonnull | (F.col("drop_id") == F.col("_first"))
-            ).drop("_first")
-        out = rows.select(*[q(c).alias(spaces_to_underscores(c)) for c in cols], "load_timestamp", "import_name", "drop_id")
-        out = out.withColumn("run_id", run_id_for(F.col("import_name"), F.col("drop_id")))
-        out.write.mode("overwrite").partitionBy("run_id").parquet(f"{root}/{dest}")
-        loaded_counts.append(spark.read.parquet(f"{root}/{dest}").groupBy("import_name", "drop_id").agg(F.count(F.lit(1)).alias("rows_retained")))
+    kept_runs = loads.where("retained").select("import_name", "drop_id", "destination", "mode")
+    rows = recs.join(kept_runs, ["import_name", "drop_id"])
+    names = rows.select("destination", F.explode("names").alias("n")).distinct().collect()
+    cols_of: dict[str, set] = {}
+    for r in names:
+        cols_of.setdefault(r.destination, set()).add(r.n)
+    keys_of: dict[str, list] = {}
+    for r in kept_runs.select("destination", "import_name").distinct().collect():
+        for k in landing.specs[r.import_name].dedup_keys:
+            keys_of.setdefault(r.destination, [])
+            if k not in keys_of[r.destination]:
+                keys_of[r.destination].append(k)
+    # Spark resolves names without regard to case: destinations whose
+    # columns differ only in case are written in separate jobs.
+    groups: list[tuple[dict, list]] = []
+    for dest in sorted(cols_of):
+        for seen, members in groups:
+            if all(seen.get(c.lower(), c) == c for c in cols_of[dest]):
+                seen.update({c.lower(): c for c in cols_of[dest]})
+                members.append(dest)
+                break
+        else:
+            groups.append(({c.lower(): c for c in cols_of[dest]}, [dest]))
+    counts = None
+    for i, (_, dests) in enumerate(groups):
+        part = _write_destinations(rows.where(F.col("destination").isin(dests)), dests, cols_of, keys_of, f"{root}/destinations_{i}")
+        counts = part if counts is None else counts.unionByName(part)
+    if counts is None:
+        counts = spark.createDataFrame([], "import_name STRING, drop_id BIGINT, rows_retained BIGINT")
     summary = runs.join(loads.select(*RUN_KEYS, "mode", "retained"), RUN_KEYS, "left")
-    if loaded_counts:
-        counts = reduce(lambda a, b: a.unionByName(b), loaded_counts)
-        summary = summary.join(counts, RUN_KEYS, "left")
-    else:
-        summary = summary.withColumn("rows_retained", F.lit(None).cast("bigint"))
+    summary = summary.join(counts, RUN_KEYS, "left")
     status = F.when(F.col("method_mode") == "skip", "SKIPPED").when(F.col("gate_open"), "SUCCESS").otherwise("FAILURE")
     return summary.select(
         "import_name", "drop_id", "destination", status.alias("status"), F.coalesce("mode", F.lit("none")).alias("mode"),
