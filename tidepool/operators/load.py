@@ -106,7 +106,7 @@ def drop_existing_keys(batch: DataFrame, existing: DataFrame, keys: Sequence[str
     without shuffling it; otherwise a shuffle anti-join is used.
     """
     keys = list(keys)
-    bkeys = batch.select(*keys).where(F.lit(True))
+    bkeys = batch.select(*keys)
     for k in keys:
         bkeys = bkeys.where(F.col(k).isNotNull())
     bkeys = bkeys.distinct()
@@ -115,8 +115,9 @@ def drop_existing_keys(batch: DataFrame, existing: DataFrame, keys: Sequence[str
     if n == 0:
         return batch
     if n <= BROADCAST_KEY_LIMIT:
+        # The matching keys are a subset of the batch's keys: also bounded.
         hit = ex.join(F.broadcast(bkeys), keys, "left_semi").distinct()
-        return batch.join(F.broadcast(hit) if n <= BROADCAST_KEY_LIMIT else hit, keys, "left_anti")
+        return batch.join(F.broadcast(hit), keys, "left_anti")
     return batch.join(ex, keys, "left_anti")
 
 

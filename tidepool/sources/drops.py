@@ -82,15 +82,3 @@ def newest_per_import(matched: DataFrame) -> DataFrame:
 
 def newest_drop(matched: DataFrame, import_name: str) -> DataFrame:
     return newest_per_import(matched.where(F.col("import_name") == import_name))
-
-
-def with_content(ids: DataFrame, drops: DataFrame, max_broadcast_rows: int = 10_000) -> DataFrame:
-    """Attach bytes (and listing columns) to a set of chosen drop ids.
-
-    The id side is broadcast only while it is small; a large selection is
-    joined by shuffle instead.
-    """
-    n = ids.count()
-    side = F.broadcast(ids) if n <= max_broadcast_rows else ids
-    cols = [c for c in drops.columns if c not in ids.columns or c == "drop_id"]
-    return drops.select(*cols).join(side, "drop_id", "inner")

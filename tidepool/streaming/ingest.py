@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidepool.operators.audit import RUN_LOG_SCHEMA, duration_seconds
-from tidepool.operators.load import Destination, path_exists
+from tidepool.operators.load import Destination, drop_existing_keys, path_exists
 from tidepool.operators.staging import run_id_for
 from tidepool.plans.landing import Landing, import_headers, parse_import_files
 from tidepool.plans.load_jobs import conform_batches, first_keyed_run
@@ -135,9 +135,7 @@ class LedgerStream:
         )
         fresh = first_keyed_run(rows, self.keys) if self.keys else rows
         if self.keys:
-            ex_keys = existing.select(*self.keys)
-            fresh = fresh.join(ex_keys.join(F.broadcast(fresh.select(*self.keys).distinct()), self.keys, "left_semi").distinct(),
-                               self.keys, "left_anti")
+            fresh = drop_existing_keys(fresh, existing, self.keys)
         fresh = materialize(fresh.withColumn("run_id", run_id_for(F.lit(self.spec.import_name), F.col("drop_id"))), f"{work}/fresh")
         (
             fresh.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields], "run_id")
