@@ -14,6 +14,7 @@ from tidepool.plans.landing import Landing, is_zip, mapped_names, parse_import_f
 from tidepool.plans.rules import gate_for_runs, rule_results
 from tidepool.session import materialize, scratch_path
 from tidepool.sources import delimited as D
+from tidepool.sources.workbooks import workbook_records
 from tidepool.functions.headers import spaces_to_underscores
 
 RUN_KEYS = ["drop_id", "import_name"]
@@ -41,9 +42,15 @@ def import_records(landing: Landing, names) -> DataFrame:
         else:
             plain.append(n)
     if plain:
-        drops = landing.matched(plain).where(_non_empty() & D.extension_of(F.col("path")).isin("csv", "xlsx", "psv", "txt") & ~is_zip(F.col("content")))
+        matched = landing.matched(plain).where(_non_empty())
+        drops = matched.where(D.extension_of(F.col("path")).isin("csv", "xlsx", "psv", "txt") & ~is_zip(F.col("content")))
         recs = parse_import_files(landing, drops, keep=("import_name", "drop_id", "modified_at"))
         parts.append(recs.select("import_name", "drop_id", "modified_at", "names", "record_no", "fields"))
+        books = matched.where((D.extension_of(F.col("path")) == "xlsx") & is_zip(F.col("content")))
+        wb = workbook_records(books, keep=("drop_id", "import_name", "modified_at"))
+        renames = {n: landing.specs[n].mapping.header_renames() for n in plain}
+        wb = wb.withColumn("names", mapped_names(F.col("names"), F.col("import_name"), renames))
+        parts.append(wb.select("import_name", "drop_id", "modified_at", "names", "record_no", "fields"))
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
