@@ -4,7 +4,6 @@ import datetime as dt
 import os
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from tests.conftest import data_root
 from tidepool.operators import analytics as A

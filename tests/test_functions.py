@@ -9,7 +9,6 @@ from tidepool.functions.render import sql_literal
 from tidepool.functions.text import clean_cell, coerce_latin1
 from tidepool.functions import typing as TY
 from tidepool.operators.audit import duration_seconds
-from pyspark.sql import types as T
 
 
 def test_coerce_latin1_keeps_length(spark):

@@ -1,10 +1,7 @@
 """Load operators: known keys, upserts, lookups, destinations, staging."""
 
-import datetime as dt
-
 import pytest
 from hypothesis import given, settings, strategies as st
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidepool.operators.load import Destination, choose_replace_mode, drop_existing_keys, upsert_by_key

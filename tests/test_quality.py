@@ -1,7 +1,5 @@
 """Quality rules on a small staged batch with awkward rows."""
 
-from pyspark.sql import functions as F
-
 from tidepool.operators import quality as Q
 from tidepool.spec import QualityRule
 

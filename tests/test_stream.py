@@ -9,7 +9,6 @@ from tests.conftest import data_root
 from tidepool.operators.load import Destination
 from tidepool.plans.landing import Landing
 from tidepool.plans.ledger import LEDGER_SCHEMA
-from tidepool.plans.load_jobs import first_keyed_run
 from tidepool.session import scratch_path
 from tidepool.streaming.ingest import LedgerStream, StreamTables
 from tidepool.tables import read_table
@@ -95,13 +94,8 @@ def test_stream_equals_file_by_file_loading(spark):
         one = landing.matched(["gl_journal_daily"]).where(F.col("drop_id") == d.drop_id)
         rows, _ = conform_batches(parse_import_files(landing, one), LEDGER_TEXT_SCHEMA, ["drop_id", "record_no"])
         for r in rows.select("journal_id", "journal_line").collect():
-            k = (r.journal_id, r.journal_line)
-            if r.journal_id is None or r.journal_line is None or k not in keys:
+            if r.journal_id is None or r.journal_line is None or (r.journal_id, r.journal_line) not in keys:
                 extra += 1
-                new_key = k
-            else:
-                new_key = None
-            del new_key
         keys |= {(r.journal_id, r.journal_line) for r in rows.select("journal_id", "journal_line").collect()
                  if r.journal_id is not None and r.journal_line is not None}
     assert {r.drop_id for r in m} == loaded

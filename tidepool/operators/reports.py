@@ -7,7 +7,6 @@ partial aggregates before any shuffle.
 
 from __future__ import annotations
 
-from functools import reduce
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window

@@ -14,7 +14,6 @@ from typing import Iterable, Optional, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.functions.nulls import normalize_null
 from tidepool.operators.staging import run_id_for
 from tidepool.sources import delimited as D
 from tidepool.sources.drops import match_drops, newest_per_import, watch_table
