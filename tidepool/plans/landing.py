@@ -92,11 +92,13 @@ def parse_import_files(
     matched: DataFrame,
     keep: Sequence[str] = ("import_name", "drop_id", "path", "modified_at"),
     header_style: str = "dot",
+    with_header_row: bool = False,
 ) -> DataFrame:
     """Records of delimited imports: ``keep`` + ``names`` (renamed by the
     import's mapping), ``raw_header``, ``record_no`` and ``fields`` (missing-
-    value tokens turned into NULL).  Layout follows the file extension."""
-    recs = D.parse_by_extension(matched, keep=list(keep), header_style=header_style)
+    value tokens turned into NULL).  Layout follows the file extension.
+    With ``with_header_row`` each file's header is record 0."""
+    recs = D.parse_by_extension(matched, keep=list(keep), header_style=header_style, with_header_row=with_header_row)
     imports = [r for r in landing.specs]
     renames = landing.renames_map(imports)
     return recs.select(
@@ -109,6 +111,25 @@ def parse_import_files(
     )
 
 
+def parse_once(
+    landing: Landing,
+    matched: DataFrame,
+    path: str,
+    keep: Sequence[str] = ("import_name", "drop_id", "modified_at"),
+) -> tuple[DataFrame, DataFrame]:
+    """Parse matched files once and keep the result at ``path``.
+
+    Returns (runs, records): one row per file with its mapped header
+    ``names`` (header-only files included), and the data records.  Every
+    later step reads the kept copy instead of the file bytes.
+    """
+    from tidepool.session import materialize
+
+    staged = materialize(parse_import_files(landing, matched, keep, with_header_row=True), path)
+    runs = staged.where(F.col("record_no") == 0).select(*keep, "names")
+    return runs, staged.where(F.col("record_no") > 0)
+
+
 def import_headers(landing: Landing, matched: DataFrame, keep=("import_name", "drop_id")) -> DataFrame:
     """One row per matched drop: raw and mapped header names (dot style)."""
     h = D.parse_headers(matched, keep=list(keep))

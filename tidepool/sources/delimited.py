@@ -78,10 +78,13 @@ def parse_records(
     keep: Sequence[str] = ("drop_id",),
     header_style: str = "dot",
     plain: "Column | None" = None,
+    with_header_row: bool = False,
 ) -> DataFrame:
     """Data records of decoded text; see :func:`parse_delimited`.
     ``pattern`` is the field expression, ``plain`` the separator as a split
-    pattern for records without quotes."""
+    pattern for records without quotes.  With ``with_header_row`` the
+    header itself is also returned, as record 0, so header-only files are
+    still represented."""
     plain = plain if plain is not None else F.lit(None).cast("string")
     recs = df.select(*keep, split_records(text).alias("_recs"), pattern.alias("_fre"), plain.alias("_spl"))
     fields = lambda c: split_fields(c, F.col("_fre"), F.col("_spl"))
@@ -93,12 +96,14 @@ def parse_records(
     exploded = with_header.select(
         *keep, "raw_header", "_fre", "_spl",
         names.alias("names"),
-        F.posexplode(F.slice(F.col("_recs"), 2, F.greatest(F.size("_recs") - 1, F.lit(0)))).alias("_pos", "_rec"),
+        F.posexplode(
+            F.col("_recs") if with_header_row else F.slice(F.col("_recs"), 2, F.greatest(F.size("_recs") - 1, F.lit(0)))
+        ).alias("_pos", "_rec"),
     )
     exploded = spread_records(df, exploded, list(keep))
     return exploded.select(
         *keep, "raw_header", "names",
-        (F.col("_pos") + 1).cast("int").alias("record_no"),
+        (F.col("_pos") + (0 if with_header_row else 1)).cast("int").alias("record_no"),
         fields(F.col("_rec")).alias("fields"),
     )
 
@@ -169,14 +174,15 @@ def pattern_for(sep: Column) -> Column:
 
 
 def parse_by_extension(
-    drops: DataFrame, keep: Sequence[str] = ("drop_id",), header_style: str = "dot"
+    drops: DataFrame, keep: Sequence[str] = ("drop_id",), header_style: str = "dot", with_header_row: bool = False
 ) -> DataFrame:
     """Delimited files whose layout follows their extension (see
     :func:`text_by_extension` and :func:`separator_by_extension`)."""
     with_text = drops.withColumn("_text", text_by_extension(F.col("content"), F.col("path")))
     with_text = with_text.withColumn("_sep", separator_by_extension(F.col("_text"), F.col("path")))
     return parse_records(
-        with_text, F.col("_text"), pattern_for(F.col("_sep")), keep, header_style, split_pattern_for(F.col("_sep"))
+        with_text, F.col("_text"), pattern_for(F.col("_sep")), keep, header_style, split_pattern_for(F.col("_sep")),
+        with_header_row,
     )
 
 
