@@ -78,3 +78,26 @@ def test_missing_column_in_one_run_is_an_error_for_that_run(spark):
     compiled = [Q.compile_rule(rule(1, "NOT_NULL", "x"), Q.probe_frame(spark, ["x"]))]
     res = {r.run_id: r.status for r in Q.evaluate(runs, rows, ["run_id"], compiled).collect()}
     assert res == {"a": "PASS", "b": "ERROR"}
+
+
+def test_runtime_failure_of_one_rule_leaves_the_others(spark, tmp_path):
+    """An expression that fails while running (ANSI cast of text) becomes
+    ERROR for its runs; other rules keep their counts."""
+    from tidepool.plans.rules import materialized_results
+
+    class FakeLanding:
+        def __init__(self, spark, rules):
+            from tidepool.spec import ImportSpec
+
+            self.spark = spark
+            self.rules = rules
+            spec = ImportSpec("imp", "p", "*", "csv", "stg", "dest", "t", "append", None, None, None, None, None, None, None, True)
+            self.specs = {"imp": spec}
+
+    rows = spark.createDataFrame([(1, "imp", ["x"], ["abc"]), (1, "imp", ["x"], ["5"])],
+                                 "drop_id BIGINT, import_name STRING, names ARRAY<STRING>, fields ARRAY<STRING>")
+    runs = spark.createDataFrame([(1, "imp", ["x"])], "drop_id BIGINT, import_name STRING, names ARRAY<STRING>")
+    rules = [rule(1, "CUSTOM_SQL", "x", "CAST(x AS INT) > 1"), rule(2, "NOT_NULL", "x")]
+    out = materialized_results(FakeLanding(spark, rules), runs, rows, ["drop_id", "import_name"], str(tmp_path / "res"))
+    got = {r.rule_id: (r.status, r.rows_failed) for r in out.collect()}
+    assert got == {1: ("ERROR", 0), 2: ("PASS", 0)}

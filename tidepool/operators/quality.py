@@ -41,13 +41,17 @@ def q(name: str) -> Column:
 def _quiet_analysis():
     """Rule text is user input: an expression that does not analyse is an
     expected outcome (status ERROR), not something to log as a failure."""
-    lg = logging.getLogger("SQLQueryContextLogger")
-    old = lg.level
-    lg.setLevel(logging.CRITICAL)
+    from pyspark.logger import PySparkLogger
+
+    loggers = [PySparkLogger.getLogger(n) for n in ("SQLQueryContextLogger", "DataFrameQueryContextLogger")]
+    old = [lg.level for lg in loggers]
+    for lg in loggers:
+        lg.setLevel(logging.CRITICAL)
     try:
         yield
     finally:
-        lg.setLevel(old)
+        for lg, level in zip(loggers, old):
+            lg.setLevel(level)
 
 
 @dataclass

@@ -149,3 +149,48 @@ def gate_for_runs(landing: Landing, runs: DataFrame, results: DataFrame, keys: S
             F.coalesce("gate_open", F.lit(True)).alias("gate_open"),
         )
     )
+
+
+def materialized_results(
+    landing: Landing,
+    runs: DataFrame,
+    records: DataFrame,
+    keys: Sequence[str],
+    path: str,
+) -> DataFrame:
+    """Rule results written at ``path`` and read back.
+
+    All rules are counted in one shared job.  A rule whose expression fails
+    while running (for instance a cast that ANSI mode rejects) would fail
+    that job, so on failure every rule is evaluated on its own and the ones
+    that fail get status ERROR with the error text; the others keep their
+    counts.
+    """
+    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
+
+    spark = landing.spark
+    try:
+        results = rule_results(landing, runs, records, keys=keys)
+        results.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+    except (PySparkException, Py4JJavaError):
+        pass
+    parts = []
+    for i, rule in enumerate(r for r in landing.rules if r.is_active):
+        one = f"{path}_rule_{i}"
+        try:
+            rule_results(landing, runs, records, keys=keys, rules=[rule]).write.mode("overwrite").parquet(one)
+            parts.append(spark.read.parquet(one))
+        except (PySparkException, Py4JJavaError) as exc:
+            tables = [s.import_name for s in landing.specs.values() if s.staging_table == rule.target_table]
+            err = runs.where(F.col("import_name").isin(tables)).select(
+                *keys, F.lit(int(rule.rule_id)).alias("rule_id"), F.lit("ERROR").alias("status"),
+                F.lit(0).cast("bigint").alias("rows_failed"), F.lit(str(exc).splitlines()[0][:500]).alias("error_message"),
+            )
+            parts.append(err)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    out.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
