@@ -44,8 +44,9 @@ def run_duration_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_log_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Runs per import and day by outcome, with rows loaded."""
-    r = run_log(spark, base_dir)
+    """Runs per import and day by outcome, with rows loaded.  An exact
+    repeat of a log row counts once."""
+    r = run_log(spark, base_dir).distinct()
     extract = F.col("asset_name").startswith("extract_and_load_")
     runs = r.groupBy("run_id", "import_name").agg(
         F.to_date(F.min("start_time")).alias("run_date"),
@@ -120,7 +121,7 @@ WITH r AS (
          CASE WHEN bool_or(status = 'FAILURE') THEN 'FAILURE'
               WHEN bool_and(status = 'SKIPPED') THEN 'SKIPPED' ELSE 'SUCCESS' END AS outcome,
          sum(rows_processed) FILTER (WHERE starts_with(asset_name, 'extract_and_load_')) AS rows_loaded
-  FROM run_log GROUP BY run_id, import_name)
+  FROM (SELECT DISTINCT * FROM run_log) GROUP BY run_id, import_name)
 SELECT import_name, run_date, count(*)::BIGINT AS runs,
        count(*) FILTER (WHERE outcome = 'SUCCESS')::BIGINT AS succeeded,
        count(*) FILTER (WHERE outcome = 'FAILURE')::BIGINT AS failed,
