@@ -20,7 +20,7 @@ def valid_vectors(df: DataFrame, col: str, dim: int) -> DataFrame:
     return df.where(v.isNotNull() & (F.size(v) == dim) & F.forall(v, lambda x: x.isNotNull()))
 
 
-def kmeans_clusters(df: DataFrame, id_col: str, col: str, dim: int, k: int = 10, seeds=(1, 2, 3, 4, 5), max_iter: int = 300) -> DataFrame:
+def kmeans_clusters(df: DataFrame, id_col: str, col: str, dim: int, k: int = 10, seeds=(1, 2, 3), max_iter: int = 300) -> DataFrame:
     """Cluster label per row: k-means on standardised positions (mean 0,
     standard deviation 1; a constant position becomes 0).  Several seeded
     runs are iterated to convergence and the lowest within-cluster sum of
