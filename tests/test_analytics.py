@@ -100,3 +100,42 @@ def test_root_cause_ranks_by_absolute_change(spark):
     df = spark.createDataFrame(rows, "d TIMESTAMP_NTZ, bu STRING, amount DOUBLE")
     out = {r.segment: (r.change, r.rank) for r in A.root_cause(df, "d", "amount", ["bu"], dt.date(2026, 3, 31), dt.date(2026, 3, 30)).collect()}
     assert out == {"B": (-20.0, 1), "A": (9.0, 2), None: (3.0, 3)}
+
+
+def _lloyd(z, k, rng, iters=300):
+    centers = [z[rng.integers(len(z))]]
+    for _ in range(1, k):
+        d = np.min(((z[:, None, :] - np.array(centers)[None]) ** 2).sum(axis=2), axis=1)
+        centers.append(z[rng.choice(len(z), p=d / d.sum())])
+    c = np.array(centers)
+    for _ in range(iters):
+        lab = ((z[:, None, :] - c[None]) ** 2).sum(axis=2).argmin(axis=1)
+        new = np.array([z[lab == j].mean(axis=0) if (lab == j).any() else c[j] for j in range(k)])
+        if np.allclose(new, c):
+            break
+        c = new
+    return ((z - c[lab]) ** 2).sum()
+
+
+def test_kmeans_cost_close_to_best_of_ten_runs(spark):
+    base = os.path.join(data_root(), "sf0.01")
+    emb = read_table(spark, base, "embeddings")
+    lab = {r.vec_id: r.cluster for r in kmeans_clusters(emb, "vec_id", "embedding", 64).collect()}
+    rows = [r for r in emb.collect() if r.vec_id in lab]
+    x = np.array([r.embedding for r in rows], dtype=float)
+    sd = x.std(axis=0, ddof=1)
+    z = np.where(sd > 0, (x - x.mean(axis=0)) / np.where(sd > 0, sd, 1), 0.0)
+    c = np.array([lab[r.vec_id] for r in rows])
+    ours = sum(((z[c == j] - z[c == j].mean(axis=0)) ** 2).sum() for j in set(c))
+    rng = np.random.default_rng(11)
+    best = min(_lloyd(z, 10, rng) for _ in range(10))
+    assert ours <= 1.02 * best
+
+
+def test_forest_scores_are_stable_across_seeds(spark):
+    base = os.path.join(data_root(), "sf0.01")
+    series = A.daily_series(read_table(spark, base, "gl_postings"), "posting_date", "amount")
+    y = np.array([r.y for r in series.orderBy("day").collect()])
+    a = A.isolation_scores(y, seed=1)
+    b = A.isolation_scores(y, seed=2)
+    assert np.max(np.abs(a - b)) < 0.05
