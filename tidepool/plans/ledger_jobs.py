@@ -21,10 +21,12 @@ from tidepool.tables import read_table
 LEDGER_IMPORT = "gl_journal_daily"
 
 
-def ledger_context(landing: Landing, name: str, seed: "DataFrame | None") -> ImportContext:
+def ledger_context(landing: Landing, name: str, seed: "DataFrame | None", import_name: str = LEDGER_IMPORT) -> ImportContext:
+    """Staging, results, run log and destination folders of one ledger
+    import, under a fresh folder of the checkpoint root."""
     spark = landing.spark
     root = scratch_path(spark, name)
-    spec = landing.specs[LEDGER_IMPORT]
+    spec = landing.specs[import_name]
     staged = [dst for _, dst in spec.mapping.pairs]
     from pyspark.sql import types as T
 
