@@ -95,7 +95,7 @@ def parse_import_files(
     with_header_row: bool = False,
 ) -> DataFrame:
     """Records of delimited imports: ``keep`` + ``names`` (renamed by the
-    import's mapping), ``raw_header``, ``record_no`` and ``fields`` (missing-
+    import's mapping), ``source_names``, ``record_no`` and ``fields`` (missing-
     value tokens turned into NULL).  Layout follows the file extension.
     With ``with_header_row`` each file's header is record 0."""
     recs = D.parse_by_extension(matched, keep=list(keep), header_style=header_style, with_header_row=with_header_row)
@@ -103,7 +103,6 @@ def parse_import_files(
     renames = landing.renames_map(imports)
     return recs.select(
         *keep,
-        "raw_header",
         F.col("names").alias("source_names"),
         mapped_names(F.col("names"), F.col("import_name"), renames).alias("names"),
         "record_no",

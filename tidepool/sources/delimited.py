@@ -94,7 +94,7 @@ def parse_records(
     )
     names = dot_names(F.col("raw_header")) if header_style == "dot" else underscore_names(F.col("raw_header"))
     exploded = with_header.select(
-        *keep, "raw_header", "_fre", "_spl",
+        *keep, "_fre", "_spl",
         names.alias("names"),
         F.posexplode(
             F.col("_recs") if with_header_row else F.slice(F.col("_recs"), 2, F.greatest(F.size("_recs") - 1, F.lit(0)))
@@ -102,7 +102,7 @@ def parse_records(
     )
     exploded = spread_records(df, exploded, list(keep))
     return exploded.select(
-        *keep, "raw_header", "names",
+        *keep, "names",
         (F.col("_pos") + (0 if with_header_row else 1)).cast("int").alias("record_no"),
         fields(F.col("_rec")).alias("fields"),
     )
@@ -129,8 +129,8 @@ def parse_delimited(
 ) -> DataFrame:
     """Data records of delimited files.
 
-    Returns ``keep`` columns plus ``raw_header`` (the header fields as
-    written), ``names`` (unique names in ``header_style``: ``dot`` or
+    Returns ``keep`` columns plus ``names`` (unique header names in
+    ``header_style``: ``dot`` or
     ``underscore``), ``record_no`` (1-based) and ``fields`` (field text,
     unchanged).  Header-only and empty files give no rows.
     """
