@@ -98,13 +98,15 @@ def parse_import_files(
     import's mapping), ``source_names``, ``record_no`` and ``fields`` (missing-
     value tokens turned into NULL).  Layout follows the file extension.
     With ``with_header_row`` each file's header is record 0."""
-    recs = D.parse_by_extension(matched, keep=list(keep), header_style=header_style, with_header_row=with_header_row)
-    imports = [r for r in landing.specs]
-    renames = landing.renames_map(imports)
+    renames = landing.renames_map(landing.specs)
+    recs = D.parse_by_extension(
+        matched, keep=list(keep), header_style=header_style, with_header_row=with_header_row,
+        rename=lambda names: mapped_names(names, F.col("import_name"), renames),
+    )
     return recs.select(
         *keep,
-        F.col("names").alias("source_names"),
-        mapped_names(F.col("names"), F.col("import_name"), renames).alias("names"),
+        "source_names",
+        "names",
         "record_no",
         D.normalize_fields(F.col("fields")).alias("fields"),
     )

@@ -14,7 +14,7 @@ record, so selecting a column by name needs no join.
 from __future__ import annotations
 
 import re
-from typing import Sequence
+from typing import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -79,12 +79,14 @@ def parse_records(
     header_style: str = "dot",
     plain: "Column | None" = None,
     with_header_row: bool = False,
+    rename: "Callable[[Column], Column] | None" = None,
 ) -> DataFrame:
     """Data records of decoded text; see :func:`parse_delimited`.
     ``pattern`` is the field expression, ``plain`` the separator as a split
     pattern for records without quotes.  With ``with_header_row`` the
     header itself is also returned, as record 0, so header-only files are
-    still represented."""
+    still represented.  ``rename`` maps the unique header names once per
+    file (the originals stay in ``source_names``)."""
     plain = plain if plain is not None else F.lit(None).cast("string")
     recs = df.select(*keep, split_records(text).alias("_recs"), pattern.alias("_fre"), plain.alias("_spl"))
     fields = lambda c: split_fields(c, F.col("_fre"), F.col("_spl"))
@@ -93,16 +95,18 @@ def parse_records(
         fields(F.get(F.col("_recs"), 0)).alias("raw_header"),
     )
     names = dot_names(F.col("raw_header")) if header_style == "dot" else underscore_names(F.col("raw_header"))
-    exploded = with_header.select(
-        *keep, "_fre", "_spl",
-        names.alias("names"),
+    with_names = with_header.select(*keep, "_recs", "_fre", "_spl", names.alias("source_names"))
+    mapped = rename(F.col("source_names")) if rename is not None else F.col("source_names")
+    exploded = with_names.select(
+        *keep, "_fre", "_spl", "source_names",
+        mapped.alias("names"),
         F.posexplode(
             F.col("_recs") if with_header_row else F.slice(F.col("_recs"), 2, F.greatest(F.size("_recs") - 1, F.lit(0)))
         ).alias("_pos", "_rec"),
     )
     exploded = spread_records(df, exploded, list(keep))
     return exploded.select(
-        *keep, "names",
+        *keep, "names", "source_names",
         (F.col("_pos") + (0 if with_header_row else 1)).cast("int").alias("record_no"),
         fields(F.col("_rec")).alias("fields"),
     )
@@ -174,7 +178,8 @@ def pattern_for(sep: Column) -> Column:
 
 
 def parse_by_extension(
-    drops: DataFrame, keep: Sequence[str] = ("drop_id",), header_style: str = "dot", with_header_row: bool = False
+    drops: DataFrame, keep: Sequence[str] = ("drop_id",), header_style: str = "dot", with_header_row: bool = False,
+    rename: "Callable[[Column], Column] | None" = None,
 ) -> DataFrame:
     """Delimited files whose layout follows their extension (see
     :func:`text_by_extension` and :func:`separator_by_extension`)."""
@@ -182,7 +187,7 @@ def parse_by_extension(
     with_text = with_text.withColumn("_sep", separator_by_extension(F.col("_text"), F.col("path")))
     return parse_records(
         with_text, F.col("_text"), pattern_for(F.col("_sep")), keep, header_style, split_pattern_for(F.col("_sep")),
-        with_header_row,
+        with_header_row, rename,
     )
 
 
