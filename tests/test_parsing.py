@@ -109,3 +109,34 @@ def test_records_at_path(spark):
     df = spark.createDataFrame([(b,) for b, _ in bodies], "b STRING")
     sizes = [r[0] for r in df.select(F.size(records_at_path(F.col("b"), "data.results"))).collect()]
     assert sizes == [n for _, n in bodies]
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+@pytest.mark.parametrize("header_row", [False, True])
+def test_large_files_parsed_in_byte_ranges_match(spark, which, header_row, monkeypatch):
+    """Forcing every file through the byte-range parser with tiny chunks
+    gives exactly the single-task result."""
+    import tidepool.sources.large_files as LF
+    from tidepool.plans.landing import Landing, parse_import_files
+
+    landing = Landing(spark, os.path.join(data_root(), which))
+    m = landing.matched().where((F.length("content") > 0) & D.extension_of(F.col("path")).isin("csv", "psv", "txt"))
+    key = lambda r: (r.import_name, r.drop_id, r.record_no)
+    ref = {key(r): (list(r.names), list(r.fields) if r.fields is not None else None)
+           for r in parse_import_files(landing, m, with_header_row=header_row).collect()}
+    monkeypatch.setattr(D, "LARGE_FILE_BYTES", 1500)
+    monkeypatch.setattr(LF, "CHUNK_BYTES", 97)
+    got = {key(r): (list(r.names), list(r.fields) if r.fields is not None else None)
+           for r in parse_import_files(landing, m, with_header_row=header_row).collect()}
+    assert got == ref
+
+
+def test_large_csv_text_in_byte_ranges(spark, monkeypatch):
+    import tidepool.sources.large_files as LF
+
+    d = spark.read.parquet(os.path.join(data_root(), "odd", "file_drops.parquet")).where(
+        F.col("path").endswith(".csv") & (F.length("content") > 0))
+    ref = sorted((r.drop_id, r.record_no, tuple(r.fields)) for r in D.parse_delimited(d).collect())
+    monkeypatch.setattr(D, "LARGE_FILE_BYTES", 1000)
+    monkeypatch.setattr(LF, "CHUNK_BYTES", 61)
+    assert sorted((r.drop_id, r.record_no, tuple(r.fields)) for r in D.parse_delimited(d).collect()) == ref

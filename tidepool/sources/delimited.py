@@ -123,6 +123,21 @@ def spread_records(source: DataFrame, records: DataFrame, keys: Sequence[str]) -
     return records.repartition(cores, *[F.col(k) for k in keys], F.col("_pos"))
 
 
+# Files above this size are cut into byte ranges and parsed by many tasks.
+LARGE_FILE_BYTES = 256 << 20
+
+
+def _large_mask(drops: DataFrame) -> Column:
+    size = F.col("size_bytes") if "size_bytes" in drops.columns else F.length("content")
+    return size > LARGE_FILE_BYTES
+
+
+def has_large_files(drops: DataFrame) -> bool:
+    """Whether any file needs the byte-range parser (a metadata-only query
+    when the listing carries ``size_bytes``)."""
+    return drops.where(_large_mask(drops)).limit(1).count() > 0
+
+
 def parse_delimited(
     drops: DataFrame,
     sep: str = ",",
@@ -138,8 +153,18 @@ def parse_delimited(
     ``underscore``), ``record_no`` (1-based) and ``fields`` (field text,
     unchanged).  Header-only and empty files give no rows.
     """
+    large = has_large_files(drops)
+    small = drops.where(~_large_mask(drops)) if large else drops
     text = decode_text(F.col("content"), encoding, strip_bom)
-    return parse_records(drops, text, F.lit(field_pattern(sep)), keep, header_style, F.lit(split_pattern(sep)))
+    out = parse_records(small, text, F.lit(field_pattern(sep)), keep, header_style, F.lit(split_pattern(sep)))
+    if not large:
+        return out
+    from tidepool.sources.large_files import parse_large
+
+    text_of = lambda b, first: F.when(first, decode_text(b, encoding, strip_bom)).otherwise(F.decode(b, encoding))
+    recs = parse_large(drops.where(_large_mask(drops)), text_of, F.lit(field_pattern(sep)), F.lit(split_pattern(sep)),
+                       list(keep), header_style)
+    return out.unionByName(recs)
 
 
 def extension_of(path: Column) -> Column:
@@ -182,13 +207,35 @@ def parse_by_extension(
     rename: "Callable[[Column], Column] | None" = None,
 ) -> DataFrame:
     """Delimited files whose layout follows their extension (see
-    :func:`text_by_extension` and :func:`separator_by_extension`)."""
-    with_text = drops.withColumn("_text", text_by_extension(F.col("content"), F.col("path")))
+    :func:`text_by_extension` and :func:`separator_by_extension`).  Files
+    above LARGE_FILE_BYTES are parsed in byte ranges by many tasks."""
+    large = has_large_files(drops)
+    small = drops.where(~_large_mask(drops)) if large else drops
+    with_text = small.withColumn("_text", text_by_extension(F.col("content"), F.col("path")))
     with_text = with_text.withColumn("_sep", separator_by_extension(F.col("_text"), F.col("path")))
-    return parse_records(
+    out = parse_records(
         with_text, F.col("_text"), pattern_for(F.col("_sep")), keep, header_style, split_pattern_for(F.col("_sep")),
         with_header_row, rename,
     )
+    if not large:
+        return out
+    from tidepool.sources.large_files import parse_large
+
+    big = drops.where(_large_mask(drops))
+    head = decode_text(F.substring(F.col("content"), 1, 1 << 16), LATIN1)
+    big = big.withColumn("_sep", separator_by_extension(head, F.col("path"))).withColumn("_ext", extension_of(F.col("path")))
+    utf8 = F.col("_ext").isin("psv", "txt")
+    text_of = lambda b, first: F.when(
+        utf8, F.when(first, decode_text(b, UTF8, True)).otherwise(F.decode(b, UTF8))
+    ).otherwise(F.decode(b, LATIN1))
+    keep_all = list(dict.fromkeys(list(keep) + ["_ext"]))
+    recs = parse_large(
+        big, text_of, pattern_for(F.col("_sep")), split_pattern_for(F.col("_sep")), keep_all, header_style,
+        with_header_row=with_header_row,
+    )
+    if rename is not None:
+        recs = recs.withColumn("names", rename(F.col("source_names")))
+    return out.unionByName(recs.drop("_ext"))
 
 
 def parse_headers(
