@@ -28,9 +28,10 @@ def checkpoint_root(spark: SparkSession) -> str:
             "staging tables and checkpoints"
         )
     root = tempfile.mkdtemp(prefix="tidepool-")
-    spark.conf.set("spark.checkpoint.dir", root)
+    # The setting itself cannot change in a running session; the context's
+    # checkpoint folder can, and later calls find it there.
     spark.sparkContext.setCheckpointDir(root)
-    return root
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
