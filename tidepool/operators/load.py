@@ -90,6 +90,13 @@ class Destination:
             .parquet(self.path)
         )
 
+    def replace_runs(self, df: DataFrame) -> None:
+        """Truncate and insert rows that carry their own ``run_id``."""
+        cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
+        df.select(*cols, "run_id").write.mode("overwrite").partitionBy("run_id").parquet(self.path)
+        if self.seed is not None:
+            touch(self.spark, f"{self.path}/{SEED_RETIRED}")
+
     def replace(self, df: DataFrame, run_id: str) -> None:
         """Truncate and insert: the destination then holds exactly ``df``."""
         self._conform(df, run_id).write.mode("overwrite").partitionBy("run_id").parquet(self.path)

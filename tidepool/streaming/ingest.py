@@ -136,12 +136,20 @@ class LedgerStream:
         fresh = first_keyed_run(rows, self.keys) if self.keys else rows
         if self.keys:
             fresh = drop_existing_keys(fresh, existing, self.keys)
-        fresh = materialize(fresh.withColumn("run_id", run_id_for(F.lit(self.spec.import_name), F.col("drop_id"))), f"{work}/fresh")
-        (
-            fresh.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields], "run_id")
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id")
-            .parquet(self.destination.path)
-        )
+        fresh = fresh.withColumn("run_id", run_id_for(F.lit(self.spec.import_name), F.col("drop_id")))
+        truncate_from = self._last_truncate(rows) if self.spec.load_method == "replace" and not self.spec.depends_on else None
+        if truncate_from is not None:
+            # A replace load outside the batch window truncates: only its
+            # rows and those of the loads after it remain.
+            fresh = materialize(fresh.where(F.col("drop_id") >= truncate_from), f"{work}/fresh")
+            self.destination.replace_runs(fresh)
+        else:
+            fresh = materialize(fresh, f"{work}/fresh")
+            (
+                fresh.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields], "run_id")
+                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id")
+                .parquet(self.destination.path)
+            )
         read_n = records.groupBy("drop_id").agg(F.count(F.lit(1)).alias("rows_read"))
         loaded_n = fresh.groupBy("drop_id").agg(F.count(F.lit(1)).alias("rows_loaded"))
         m = runs_meta.join(gate.select("drop_id", "gate_open"), "drop_id", "left").join(read_n, "drop_id", "left").join(loaded_n, "drop_id", "left")
@@ -156,6 +164,24 @@ class LedgerStream:
         metrics = materialize(metrics, f"{work}/metrics")
         self._log(metrics, results, epoch)
 
+    def _last_truncate(self, rows: DataFrame):
+        """Under ``replace``, the drop id of the batch's last truncating load
+        (None when every load of the batch appends).  A load appends when it
+        comes less than 120 s (and not more than 5 s before) after the
+        previous load, the first one compared with the destination's latest
+        load time.  Only the batch's load times reach the driver."""
+        from tidepool.operators.load import choose_replace_mode
+
+        last = self.destination.read().agg(F.max("load_timestamp")).collect()[0][0]
+        loads = rows.groupBy("drop_id").agg(F.first("load_timestamp").alias("t")).orderBy("drop_id").collect()
+        prev, cut = last, None
+        for r in loads:
+            age = None if prev is None else (r.t - prev).total_seconds()
+            if choose_replace_mode(age) == "truncate":
+                cut = r.drop_id
+            prev = r.t
+        return cut
+
     def _log(self, metrics: DataFrame, results: DataFrame, epoch: int) -> None:
         """Metrics, quality results and run log rows; a failing log write
         never fails the load."""
