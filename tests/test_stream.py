@@ -2,6 +2,7 @@
 files one by one."""
 
 import os
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ def _split_listing(spark, base, parts):
         chunk = d.where((F.col("drop_id") >= ids[i]) & (F.col("drop_id") <= ids[min(i + step, len(ids)) - 1]))
         chunk.coalesce(1).write.parquet(f"{folder}/tmp_{i}")
         src = [f for f in os.listdir(f"{folder}/tmp_{i}") if f.endswith(".parquet")][0]
-        os.rename(f"{folder}/tmp_{i}/{src}", f"{folder}/drops_{i:05d}.parquet")
+        shutil.copy(f"{folder}/tmp_{i}/{src}", f"{folder}/drops_{i:05d}.parquet")
     return folder
 
 
