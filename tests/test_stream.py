@@ -44,8 +44,6 @@ def test_restart_gives_same_result_as_one_run(spark):
     """Stop after the first half of the files has arrived, restart on the
     same checkpoint when the rest lands: same ledger as one uninterrupted
     run, and a further restart with nothing new changes nothing."""
-    import shutil
-
     base = os.path.join(data_root(), "sf0.01")
     listing = _split_listing(spark, base, 4)
     files = sorted(f for f in os.listdir(listing) if f.startswith("drops_"))
