@@ -89,16 +89,19 @@ def run_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def root_cause(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Segments of each ledger dimension ranked by their change in amount between a day and the day before."""
     return A.root_cause(read_table(spark, base_dir, "gl_postings"), "posting_date", "amount",
                         ROOT_CAUSE_DIMENSIONS, ROOT_CAUSE_DAY, ROOT_CAUSE_PREVIOUS).select(
         "dimension", "segment", "current", "previous", "change", "rank")
 
 
 def cluster_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cluster label (0-9) per stored vector: k-means on standardised positions."""
     return kmeans_clusters(read_table(spark, base_dir, "embeddings"), "vec_id", "embedding", EMBEDDING_DIM)
 
 
 def semantic_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five most cosine-similar other vectors of every stored vector."""
     return cosine_top_k(read_table(spark, base_dir, "embeddings"), "vec_id", "embedding", EMBEDDING_DIM)
 
 

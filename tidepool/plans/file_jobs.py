@@ -53,6 +53,7 @@ def scan_csv_text(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def normalize_nulls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every CSV drop's values with the missing-value tokens turned into NULL."""
     long = scan_csv_text(spark, base_dir)
     return long.withColumn("value", normalize_null(F.col("value")))
 
@@ -90,6 +91,7 @@ def dedupe_headers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def scan_latest_file(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Newest matching landed file of every watching import (lock files skipped)."""
     landing = Landing(spark, base_dir)
     return newest_per_import(landing.matched().select("import_name", "drop_id", "path", "modified_at"))
 
@@ -208,12 +210,14 @@ def stage_batch(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def purge_staged_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stage every ledger run, purge the newest one, and count rows per remaining run."""
     staging, _, run = _stage_ledger_runs(Landing(spark, base_dir), "purge_staged_run")
     staging.purge(run)
     return _run_counts(staging)
 
 
 def stamp_load_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records of the newest ledger file stamped with one load time for the whole load."""
     landing = Landing(spark, base_dir)
     recs = D.parse_delimited(landing.newest([LEDGER_IMPORT]).where(_non_empty()))
     return stamp(recs.select("record_no"), LOAD_TIME)

@@ -24,6 +24,7 @@ ZIP_MAGIC = b"PK\x03\x04"
 
 
 def is_zip(content: Column) -> Column:
+    """True for bytes that start with the ZIP signature (real workbooks and documents)."""
     return F.substring(content, 1, 4) == F.lit(bytearray(ZIP_MAGIC))
 
 
@@ -147,4 +148,5 @@ def wide(records: DataFrame, keep: Sequence[str], columns: Sequence[str], rename
 
 
 def with_run_id(df: DataFrame) -> DataFrame:
+    """Add the run id derived from import and drop."""
     return df.withColumn("run_id", run_id_for(F.col("import_name"), F.col("drop_id")))

@@ -34,6 +34,7 @@ FRESHNESS_NOW = datetime(2026, 7, 1)
 
 
 def ledger(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The loaded ledger table of a deployment."""
     return read_table(spark, base_dir, "gl_postings")
 
 
@@ -62,18 +63,22 @@ def check_in_set(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def check_predicate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows where each monitored violation expression is true."""
     return R.predicate_counts(ledger(spark, base_dir), LEDGER_VIOLATIONS)
 
 
 def check_pattern(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Non-NULL ledger codes that do not match their LIKE pattern (classes included)."""
     return R.pattern_counts(ledger(spark, base_dir), LEDGER_PATTERNS)
 
 
 def load_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When the ledger was last loaded and how many whole seconds ago."""
     return freshness(ledger(spark, base_dir), FRESHNESS_NOW)
 
 
 def profile_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row count, NULL count and distinct estimate of every ledger column."""
     return R.profile_columns(ledger(spark, base_dir))
 
 
@@ -97,6 +102,7 @@ def latest_rows(spark: SparkSession, base_dir: str, n: int = 50_000) -> DataFram
 
 
 def coerce_latin1_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ledger descriptions made to fit a Latin-1 target (characters above U+00FF become '?')."""
     g = ledger(spark, base_dir)
     return g.select("journal_id", "journal_line", "line_descr", coerce_latin1(F.col("line_descr")).alias("coerced"))
 
@@ -126,10 +132,12 @@ def destination_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def amount_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median and 95th percentile of amounts per business unit."""
     return R.quantiles_per_group(ledger(spark, base_dir), "business_unit", "amount", [0.5, 0.95], ["p50", "p95"])
 
 
 def distinct_vendors_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct vendors posted to per month and business unit (estimated, exact when small)."""
     g = ledger(spark, base_dir).withColumn("month", R.month_start(F.col("posting_date")))
     return R.distinct_per_group(g, ["month", "business_unit"], "vendor_id", "vendors")
 

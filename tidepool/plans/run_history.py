@@ -13,6 +13,7 @@ SESSION_GAP_SECONDS = 120
 
 
 def run_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The run log table of a deployment."""
     return read_table(spark, base_dir, "run_log")
 
 

@@ -15,6 +15,7 @@ LEDGER_IMPORT = "gl_journal_daily"
 
 
 def ledger_stream(spark: SparkSession, base_dir: str, root: str) -> LedgerStream:
+    """A stream of the ledger import into a destination seeded with the loaded ledger."""
     landing = Landing(spark, base_dir)
     dest = Destination(spark, f"{root}/gl_postings", LEDGER_SCHEMA, seed=read_table(spark, base_dir, "gl_postings"))
     return LedgerStream(landing, LEDGER_IMPORT, dest, StreamTables(root), LEDGER_SCHEMA)
