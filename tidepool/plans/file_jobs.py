@@ -369,3 +369,26 @@ SELECT d.drop_id, d.path, f.first_drop_id
 FROM d JOIN (SELECT content, min(drop_id) AS first_drop_id FROM d GROUP BY content) f ON d.content = f.content
 WHERE d.drop_id <> f.first_drop_id
 """
+
+MANUAL_RUN_REQUESTS_SQL = """
+WITH s AS (SELECT import_name, rtrim(monitored_directory, '/') AS dir, file_pattern FROM import_specs
+           WHERE is_active AND monitored_directory IS NOT NULL),
+f AS (SELECT drop_id, regexp_extract(path, '^(.*)/[^/]*$', 1) AS folder, regexp_extract(path, '[^/]*$', 0) AS file_name
+      FROM file_drops)
+SELECT s.import_name, f.drop_id
+FROM s LEFT JOIN f ON f.folder = s.dir AND f.file_name GLOB s.file_pattern AND NOT starts_with(f.file_name, '~$')
+"""
+
+FILE_INVENTORY_SQL = """
+WITH s AS (SELECT import_name, rtrim(monitored_directory, '/') AS dir, file_pattern FROM import_specs
+           WHERE monitored_directory IS NOT NULL),
+f AS (SELECT drop_id, regexp_extract(path, '^(.*)/[^/]*$', 1) AS folder, regexp_extract(path, '[^/]*$', 0) AS file_name
+      FROM file_drops),
+m AS (SELECT f.drop_id, list_sort(list(s.import_name)) AS matched
+      FROM f JOIN s ON f.folder = s.dir AND f.file_name GLOB s.file_pattern GROUP BY f.drop_id)
+SELECT f.drop_id,
+       CASE WHEN starts_with(f.file_name, '~$') THEN []::VARCHAR[] ELSE coalesce(m.matched, []::VARCHAR[]) END AS matched,
+       CASE WHEN starts_with(f.file_name, '~$') THEN 'lock_file' WHEN m.matched IS NOT NULL THEN 'matched'
+            ELSE 'unmatched' END AS status
+FROM f LEFT JOIN m USING (drop_id)
+"""
