@@ -241,3 +241,13 @@ SELECT date_trunc('month', g.posting_date)::DATE AS month, g.business_unit, a.ca
 FROM gl_postings g LEFT JOIN account_codes a ON g.account = a.account
 GROUP BY ALL
 """
+
+PREVIEW_ROWS_SQL = """
+SELECT row_number() OVER w::INT AS rank, journal_id, journal_line, business_unit, account, dept_id, vendor_id,
+       posting_date, amount, currency, line_descr, load_timestamp
+FROM gl_postings
+WINDOW w AS (ORDER BY load_timestamp DESC NULLS LAST, journal_id ASC NULLS FIRST, journal_line ASC NULLS FIRST,
+             amount ASC NULLS FIRST, business_unit ASC NULLS FIRST, account ASC NULLS FIRST, dept_id ASC NULLS FIRST,
+             vendor_id ASC NULLS FIRST, posting_date ASC NULLS FIRST, currency ASC NULLS FIRST, line_descr ASC NULLS FIRST)
+QUALIFY rank <= 5
+"""
