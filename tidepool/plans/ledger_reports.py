@@ -251,3 +251,8 @@ WINDOW w AS (ORDER BY load_timestamp DESC NULLS LAST, journal_id ASC NULLS FIRST
              vendor_id ASC NULLS FIRST, posting_date ASC NULLS FIRST, currency ASC NULLS FIRST, line_descr ASC NULLS FIRST)
 QUALIFY rank <= 5
 """
+
+COERCE_LATIN1_SQL = """
+SELECT journal_id, journal_line, line_descr, regexp_replace(line_descr, '[^\\x{00}-\\x{FF}]', '?', 'g') AS coerced
+FROM gl_postings
+"""
