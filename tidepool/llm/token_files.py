@@ -115,7 +115,7 @@ class Reader:
             yield int(self.keys[i]), int(self.starts[i]), ids[at : at + int(self.counts[i])]
 
 
-def write(documents: DataFrame, folder: str, tokenizer: str, *, text: str = "text", key: str = "doc_id", end: int = 2, rows_each: int = 50_000) -> DataFrame:
+def write(documents: DataFrame, folder: str, tokenizer: str, *, text: str = "text", key: str = "doc_id", end: int = 2, rows_each: int = 20_000) -> DataFrame:
     """Tokenise whole texts (null counts as empty), close each by the id ``end``
     and write them in ascending order of their keys; null keys come first, as
     the smallest number.  Returns the list of files in order: ``file``,
@@ -144,7 +144,7 @@ def write(documents: DataFrame, folder: str, tokenizer: str, *, text: str = "tex
 
     # The texts' hashes spread a key that very many rows share over several
     # files, which first and last key still put in order.
-    count = parts(documents.sparkSession, documents.count(), rows_each)
+    count = max(documents.sparkSession.sparkContext.defaultParallelism, -(-documents.count() // rows_each))
     ordered = rows.repartitionByRange(count, "key", F.xxhash64("text")).sortWithinPartitions("key")
     files = saved(map_arrow(ordered, store, "file string, first long, last long, documents long, tokens long"), "token-files")
     before = F.sum("tokens").over(Window.orderBy("first", "last", "file")) - F.col("tokens")

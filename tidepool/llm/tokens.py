@@ -6,10 +6,12 @@ import json
 import re
 from collections import defaultdict
 from collections.abc import Callable
-from itertools import chain, count
+from itertools import chain, count, islice
 
 import numpy as np
 
+MOST_WORDS = 1_000_000  # that an encoder remembers before it starts afresh
+
 
 def byte_encoder(path: str) -> Callable[[str], np.ndarray]:
     """Encoder for a byte-level BPE ``tokenizer.json`` whose ids follow the order
@@ -37,7 +39,7 @@ def byte_symbols() -> dict[str, int]:
 
 class WordEncoder:
     """Encoder for a ``tokenizer.json`` that drops white space and never joins
-    what it separates, so that every distinct word is encoded once a batch."""
+    what it separates, so that every distinct word is encoded only once."""
 
     # For printable ASCII and the letters of Latin-1, which normalise to
     # themselves in lower case, the file's split pattern comes down to this.
@@ -50,6 +52,7 @@ class WordEncoder:
         self.whole = Tokenizer.from_file(path)
         self.whole.encode_special_tokens = True
         self.pieces: dict[str, list[int]] = {}
+        self.forget()
         self.symbols = {b: c for c, b in byte_symbols().items()}
 
     def word(self, word: bytes) -> list[int]:
@@ -65,19 +68,25 @@ class WordEncoder:
             ids += self.pieces[piece]
         return ids
 
+    def forget(self) -> None:
+        """Start with no words, to keep memory bounded."""
+        self.pieces.clear()
+        self.index: dict[bytes, int] = defaultdict(count().__next__)  # numbers words as they come
+        self.sizes, self.flat = np.empty(0, np.int64), np.empty(0, np.uint32)
+
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """Ids of each UTF-8 text."""
-        if len(self.pieces) > 500_000:
-            self.pieces.clear()
-        index: dict[bytes, int] = defaultdict(count().__next__)  # numbers words as they come
-        codes = [np.array(list(map(index.__getitem__, t.split())), np.int64) for t in texts]
-        found = [self.word(w) for w in index]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
-        begins = np.cumsum(sizes) - sizes
+        if len(self.index) > MOST_WORDS:
+            self.forget()
+        seen = len(self.index)
+        codes = [np.array(list(map(self.index.__getitem__, t.split())), np.int64) for t in texts]
+        found = [self.word(w) for w in islice(self.index, seen, None)]
+        self.sizes = np.append(self.sizes, np.fromiter(map(len, found), np.int64, len(found)))
+        self.flat = np.append(self.flat, np.fromiter(chain.from_iterable(found), np.uint32))
+        begins = np.cumsum(self.sizes) - self.sizes
         out = []
         for code in codes:
-            n = sizes[code]
+            n = self.sizes[code]
             place = np.repeat(begins[code] - (np.cumsum(n) - n), n) + np.arange(int(n.sum()))
-            out.append(flat[place])
+            out.append(self.flat[place])
         return out
