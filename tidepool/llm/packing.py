@@ -101,9 +101,9 @@ def pack(pieces: DataFrame, length: int = 1024) -> DataFrame:
     spark = pieces.sparkSession
     # Ranks within a size come from counts by bin, so that a common size is
     # never sorted in one task.
-    bins = parts(spark, pieces.count(), ROWS_EACH)
-    binned = pieces.withColumn("__bin", F.pmod(F.monotonically_increasing_id(), F.lit(bins)).cast("int"))
-    binned = saved(binned.withColumn("__tie", F.monotonically_increasing_id()), "pieces")
+    rows = saved(pieces.withColumn("__tie", F.monotonically_increasing_id()), "pieces")
+    bins = parts(spark, rows.count(), ROWS_EACH)
+    binned = rows.withColumn("__bin", F.pmod("__tie", F.lit(bins)).cast("int"))
     sizes = binned.groupBy("length", "__bin").agg(F.count("*").alias("n"))
     before = F.sum("n").over(Window.partitionBy("length").orderBy("__bin")) - F.col("n")
     begins = sizes.select("length", "__bin", before.alias("__before"))
