@@ -129,8 +129,8 @@ def write(documents: DataFrame, folder: str, tokenizer: str, *, text: str = "tex
     def store(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, writer, name = WordEncoder(tokenizer), None, f"{uuid.uuid4().hex}.tokens.zst"
         for whole in source:
-            for at in range(0, whole.num_rows, 8_000):
-                batch = whole.slice(at, 8_000)
+            for at in range(0, whole.num_rows, 3_000):
+                batch = whole.slice(at, 3_000)
                 if writer is None:
                     files, path = pa.fs.FileSystem.from_uri(folder)
                     files.create_dir(path, recursive=True)

@@ -10,7 +10,7 @@ from itertools import chain, count, islice
 
 import numpy as np
 
-MOST_WORDS = 1_000_000  # that an encoder remembers before it starts afresh
+MOST_WORDS = 500_000  # that an encoder remembers before it starts afresh
 
 
 def byte_encoder(path: str) -> Callable[[str], np.ndarray]:
