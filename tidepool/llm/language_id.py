@@ -29,7 +29,7 @@ UNKNOWN = "und"
 WORD = re.compile(r"[^\W\d_]+")
 BUCKETS = 1 << 16
 PIECE = 12  # words that a training chain takes from one text at a time
-TOKENS_AT_ONCE = 4_000_000
+TOKENS_AT_ONCE = 1_500_000
 
 
 @dataclass
@@ -191,8 +191,8 @@ def predict(documents: DataFrame, model: WordModel, *, text: str = "text", keep:
 
     def label(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in source:
-            for at in range(0, whole.num_rows, 8_000):
-                batch = whole.slice(at, 8_000)
+            for at in range(0, whole.num_rows, 2_500):
+                batch = whole.slice(at, 2_500)
                 best, score = [UNKNOWN] * batch.num_rows, np.zeros(batch.num_rows)
                 shares: list[list[tuple[str, float]]] = [[] for _ in best]
                 if languages:
