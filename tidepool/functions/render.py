@@ -14,7 +14,7 @@ def double_text(c: Column) -> Column:
     s = c.cast("string")
     sci = s.contains("E")
     plain = F.regexp_replace(
-        F.regexp_replace(c.try_cast("decimal(38,12)").cast("string"), "0+$", ""), "\\.$", ".0"
+        F.regexp_replace(c.try_cast("decimal(38,22)").cast("string"), "0+$", ""), "\\.$", ".0"
     )
     small_enough = F.abs(c) < F.lit(1e16)
     return F.when(sci & small_enough & (F.abs(c) >= F.lit(1e-4)), plain).otherwise(s)

@@ -150,7 +150,12 @@ def root_cause(df: DataFrame, date_col: str, value_col: str, dims: Sequence[str]
     """Change of the summed value between two days per segment of every
     dimension, ranked by absolute change (ties: segment, NULL first)."""
     day = F.to_date(F.col(date_col))
-    d = df.where(day.isin(F.lit(target), F.lit(previous))).select(
+    wanted = day.isin(F.lit(target), F.lit(previous))
+    if dict(df.dtypes)[date_col].startswith("timestamp"):
+        # The same days as ranges of the column itself, which reach the scan.
+        within = [(F.col(date_col) >= F.to_date(F.lit(d))) & (F.col(date_col) < F.date_add(F.to_date(F.lit(d)), 1)) for d in (target, previous)]
+        wanted = within[0] | within[1]
+    d = df.where(wanted).select(
         day.alias("_d"), F.col(value_col).cast("double").alias("_v"), *dims
     )
     pairs = F.array(*[F.struct(F.lit(c).alias("dimension"), F.col(c).cast("string").alias("segment")) for c in dims])

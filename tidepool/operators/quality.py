@@ -121,7 +121,7 @@ def compile_rule(rule: QualityRule, probe: DataFrame, ignore_case: bool = False)
                 cond = F.expr(text)
                 dtype = probe.select(cond.alias("v")).schema["v"].dataType
         except (AnalysisException, ParseException, PySparkException) as exc:
-            return CompiledRule(rule, error=str(exc).splitlines()[0][:500])
+            return CompiledRule(rule, error=str(exc).splitlines()[0])
         if not isinstance(dtype, T.BooleanType):
             return CompiledRule(rule, error="expression is not a predicate")
         used = _referenced(probe, cond, text)
@@ -138,7 +138,7 @@ def compile_rule(rule: QualityRule, probe: DataFrame, ignore_case: bool = False)
             cond = in_set_violation(c, rule.check_expression or "", ignore_case)
             probe.select(cond)
         except (AnalysisException, ParseException, PySparkException) as exc:
-            return CompiledRule(rule, error=str(exc).splitlines()[0][:500])
+            return CompiledRule(rule, error=str(exc).splitlines()[0])
         return CompiledRule(rule, (target,), cond)
     return CompiledRule(rule, (target,), pattern_violation(c, rule.check_expression or ""))
 

@@ -11,7 +11,7 @@ from tidepool.operators.parsers import PARSERS, parse_with
 from tidepool.operators.quality import q
 from tidepool.operators.staging import StagingTable, run_id_for
 from tidepool.plans.landing import Landing, is_zip, mapped_names, parse_import_files
-from tidepool.plans.rules import gate_for_runs, rule_results
+from tidepool.plans.rules import gate_for_runs, materialized_results
 from tidepool.session import materialize, scratch_path
 from tidepool.sources import delimited as D
 from tidepool.sources.workbooks import workbook_records
@@ -189,7 +189,7 @@ def replay_all_imports(spark: SparkSession, base_dir: str) -> DataFrame:
     root = scratch_path(spark, "replay_all_imports")
     recs = materialize(import_records(landing, names), f"{root}/_work/records")
     runs_meta = recs.groupBy("import_name", "drop_id").agg(F.first("modified_at").alias("modified_at"), F.first("names").alias("names"))
-    results = rule_results(landing, runs_meta, recs, keys=RUN_KEYS)
+    results = materialized_results(landing, runs_meta, recs, RUN_KEYS, scratch_path(spark, "replay") + "/rules")
     gate = gate_for_runs(landing, runs_meta, results, RUN_KEYS)
     runs = runs_meta.join(gate, RUN_KEYS, "left")
     runs = load_modes(landing, runs)

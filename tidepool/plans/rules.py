@@ -8,7 +8,7 @@ guarded by the run's import), and one more aggregation serves all
 
 from __future__ import annotations
 
-from typing import Sequence
+from typing import Optional, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -154,9 +154,10 @@ def gate_for_runs(landing: Landing, runs: DataFrame, results: DataFrame, keys: S
 def materialized_results(
     landing: Landing,
     runs: DataFrame,
-    records: DataFrame,
+    records: Optional[DataFrame],
     keys: Sequence[str],
     path: str,
+    staged: Optional[DataFrame] = None,
 ) -> DataFrame:
     """Rule results written at ``path`` and read back.
 
@@ -171,7 +172,7 @@ def materialized_results(
 
     spark = landing.spark
     try:
-        results = rule_results(landing, runs, records, keys=keys)
+        results = rule_results(landing, runs, records, keys=keys, staged=staged)
         results.write.mode("overwrite").parquet(path)
         return spark.read.parquet(path)
     except (PySparkException, Py4JJavaError):
@@ -180,13 +181,13 @@ def materialized_results(
     for i, rule in enumerate(r for r in landing.rules if r.is_active):
         one = f"{path}_rule_{i}"
         try:
-            rule_results(landing, runs, records, keys=keys, rules=[rule]).write.mode("overwrite").parquet(one)
+            rule_results(landing, runs, records, keys=keys, rules=[rule], staged=staged).write.mode("overwrite").parquet(one)
             parts.append(spark.read.parquet(one))
         except (PySparkException, Py4JJavaError) as exc:
             tables = [s.import_name for s in landing.specs.values() if s.staging_table == rule.target_table]
             err = runs.where(F.col("import_name").isin(tables)).select(
                 *keys, F.lit(int(rule.rule_id)).alias("rule_id"), F.lit("ERROR").alias("status"),
-                F.lit(0).cast("bigint").alias("rows_failed"), F.lit(str(exc).splitlines()[0][:500]).alias("error_message"),
+                F.lit(0).cast("bigint").alias("rows_failed"), F.lit(str(exc).splitlines()[0]).alias("error_message"),
             )
             parts.append(err)
     out = parts[0]

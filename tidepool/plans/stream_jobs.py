@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidepool.operators.load import Destination
+from tidepool.operators.load import Destination, is_folder
 from tidepool.plans.landing import Landing
 from tidepool.plans.ledger import LEDGER_SCHEMA
 from tidepool.session import scratch_path
@@ -24,7 +24,11 @@ def ledger_stream(spark: SparkSession, base_dir: str, root: str) -> LedgerStream
 def run_stream(spark: SparkSession, base_dir: str, name: str) -> LedgerStream:
     """Ingest every landed file available now, then stop."""
     s = ledger_stream(spark, base_dir, scratch_path(spark, name))
-    q = s.start(base_dir.rstrip("/"), glob="file_drops*.parquet")
+    listing = f"{base_dir.rstrip('/')}/file_drops.parquet"
+    if is_folder(spark, listing):
+        q = s.start(listing, glob="*.parquet")
+    else:
+        q = s.start(base_dir.rstrip("/"), glob="file_drops*.parquet")
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))

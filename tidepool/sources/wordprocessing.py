@@ -13,7 +13,7 @@ from __future__ import annotations
 import io
 import zipfile
 from typing import Iterator
-from xml.etree.ElementTree import iterparse
+from xml.etree.ElementTree import ParseError, iterparse
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -72,7 +72,7 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for t, r, cells in document_tables(content):
                     for k, v in (("doc_id", did), ("page", 1), ("table_no", t), ("row_no", r), ("cells", cells)):
                         out[k].append(v)
-            except (zipfile.BadZipFile, KeyError, ValueError):
+            except (zipfile.BadZipFile, ParseError, KeyError, ValueError):
                 continue
         yield pa.RecordBatch.from_arrays(
             [pa.array(out["doc_id"], pa.int64()), pa.array(out["page"], pa.int32()), pa.array(out["table_no"], pa.int32()),

@@ -15,7 +15,7 @@ import io
 import re
 import zipfile
 from typing import Iterator, Optional
-from xml.etree.ElementTree import iterparse
+from xml.etree.ElementTree import ParseError, iterparse
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -111,7 +111,7 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     ids.append(did)
                     rows.append(r)
                     cells.append(c)
-            except (zipfile.BadZipFile, KeyError, ValueError):
+            except (zipfile.BadZipFile, ParseError, KeyError, ValueError):
                 continue
         yield pa.RecordBatch.from_arrays(
             [pa.array(ids, pa.int64()), pa.array(rows, pa.int32()), pa.array(cells, pa.list_(pa.string()))],

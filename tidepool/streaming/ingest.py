@@ -34,7 +34,7 @@ from tidepool.operators.load import Destination, drop_existing_keys, path_exists
 from tidepool.operators.staging import run_id_for
 from tidepool.plans.landing import Landing, import_headers, parse_import_files
 from tidepool.plans.load_jobs import conform_batches, first_keyed_run
-from tidepool.plans.rules import gate_for_runs, rule_results
+from tidepool.plans.rules import gate_for_runs, materialized_results
 from tidepool.session import materialize
 from tidepool.sources.drops import match_drops, watch_table
 
@@ -122,7 +122,7 @@ class LedgerStream:
         # conversion and counts all read the same materialised runs.
         records = materialize(parse_import_files(self.landing, non_empty), f"{work}/records")
         heads = import_headers(self.landing, non_empty, keep=["drop_id", "import_name"])
-        results = rule_results(self.landing, heads, records, keys=["drop_id", "import_name"])
+        results = materialized_results(self.landing, heads, records, ["drop_id", "import_name"], f"{work}/rules")
         results = materialize(results.withColumn("run_id", run_id_for(F.col("import_name"), F.col("drop_id"))), f"{work}/results")
         gate = gate_for_runs(self.landing, heads, results, ["drop_id", "import_name"])
         passing = gate.where("gate_open").select("drop_id")
