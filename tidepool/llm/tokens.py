@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections import defaultdict
 from collections.abc import Callable
-from itertools import chain, count, islice
+from itertools import count, islice
 
 import numpy as np
 
@@ -51,22 +52,23 @@ class WordEncoder:
 
         self.whole = Tokenizer.from_file(path)
         self.whole.encode_special_tokens = True
-        self.pieces: dict[str, list[int]] = {}
+        self.tokenize = self.whole.model.tokenize  # kept, as each look-up of the model copies it
+        self.pieces: dict[str, bytes] = {}
         self.forget()
         self.symbols = {b: c for c, b in byte_symbols().items()}
 
-    def word(self, word: bytes) -> list[int]:
-        """Ids of a run of text without ASCII white space."""
+    def word(self, word: bytes) -> bytes:
+        """Ids, as 32-bit numbers, of a run of text without ASCII white space.
+        Bytes take less memory than lists, and the garbage collector skips them."""
         text = word.decode("utf-8")
         if not self.PLAIN.fullmatch(text):
-            return self.whole.encode(text, add_special_tokens=False).ids
-        ids: list[int] = []
-        for piece in self.SPLIT.findall(text.lower()):
+            return array("I", self.whole.encode(text, add_special_tokens=False).ids).tobytes()
+        found = self.SPLIT.findall(text.lower())
+        for piece in found:
             if piece not in self.pieces:
                 symbols = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.symbols)
-                self.pieces[piece] = [t.id for t in self.whole.model.tokenize(symbols)]
-            ids += self.pieces[piece]
-        return ids
+                self.pieces[piece] = array("I", [t.id for t in self.tokenize(symbols)]).tobytes()
+        return b"".join([self.pieces[piece] for piece in found])
 
     def forget(self) -> None:
         """Start with no words, to keep memory bounded."""
@@ -81,8 +83,8 @@ class WordEncoder:
         seen = len(self.index)
         codes = [np.array(list(map(self.index.__getitem__, t.split())), np.int64) for t in texts]
         found = [self.word(w) for w in islice(self.index, seen, None)]
-        self.sizes = np.append(self.sizes, np.fromiter(map(len, found), np.int64, len(found)))
-        self.flat = np.append(self.flat, np.fromiter(chain.from_iterable(found), np.uint32))
+        self.sizes = np.append(self.sizes, np.fromiter(map(len, found), np.int64, len(found)) // 4)
+        self.flat = np.append(self.flat, np.frombuffer(b"".join(found), np.uint32))
         begins = np.cumsum(self.sizes) - self.sizes
         out = []
         for code in codes:
