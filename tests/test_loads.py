@@ -2,13 +2,18 @@
 
 import pytest
 from hypothesis import given, settings, strategies as st
+from pyspark.sql import Row
 from pyspark.sql import types as T
 
 from tidepool.operators.load import Destination, choose_replace_mode, drop_existing_keys, upsert_by_key
 from tidepool.operators.lookup import DuplicateLookupKey, enrich_from_lookup
+from tidepool.operators.quality import GateClosed, require_open
+from tidepool.operators.reports import distinct_per_group, profile_columns
 from tidepool.operators.staging import StagingTable
+from tidepool.plans import quality_jobs
 from tidepool.plans.load_jobs import first_keyed_run
 from tidepool.session import scratch_path
+from tidepool.spec import load_specs
 
 
 def test_drop_existing_keys_keeps_null_and_repeats(spark):
@@ -88,3 +93,35 @@ def test_set_based_replay_equals_run_by_run(spark, runs, existing):
     out = first_keyed_run(df, ["k"]).join(ex, "k", "left_anti") if existing else first_keyed_run(df, ["k"])
     got = sorted((r.drop_id, r.k if r.k is not None else -1) for r in out.collect())
     assert got == sorted((i, k if k is not None else -1) for i, k in expected)
+
+
+def test_closed_gate_raises():
+    require_open(Row(gate_open=True, failed_critical=0, total_failing_rows=0))
+    with pytest.raises(GateClosed, match="2 critical"):
+        require_open(Row(gate_open=False, failed_critical=2, total_failing_rows=7))
+
+
+def test_imports_sharing_a_table_unite_their_columns(spark, sf0001, monkeypatch):
+    root = scratch_path(spark, "setup")
+    monkeypatch.setattr(quality_jobs, "scratch_path", lambda spark, name: f"{root}/{name}")
+    profile = quality_jobs.setup_import(spark, sf0001).collect()
+    specs = load_specs(spark, sf0001)
+    wanted = {}
+    for r in profile:
+        spec = specs[r.import_name]
+        name = spec.mapping.header_renames().get(r.column_name, r.column_name)
+        wanted.setdefault(spec.staging_table, {"run_id"}).add(name.lower())
+        for d in spec.destinations:
+            wanted.setdefault(d, {"load_timestamp"}).add(name.lower())
+    for table, columns in wanted.items():
+        assert {c.lower() for c in spark.read.parquet(f"{root}/setup_import/{table}").columns} == columns
+    saved = {(r.import_name, r.source_column): r.target_column for r in spark.read.parquet(f"{root}/setup_import/column_mappings").collect()}
+    assert saved == {(r.import_name, r.column_name): specs[r.import_name].mapping.header_renames().get(r.column_name, r.column_name) for r in profile}
+
+
+def test_distinct_counts_are_exact_when_small_and_close_when_large(spark):
+    rows = spark.range(60_000).selectExpr("id % 3 AS g", "IF(id % 3 = 0, id % 99, id) AS v")
+    got = {r.g: r.n for r in distinct_per_group(rows, ["g"], "v", "n").collect()}
+    assert got[0] == 33 and all(abs(got[g] - 20_000) <= 1_000 for g in (1, 2))
+    counts = {r.column_name: r.approx_distinct for r in profile_columns(rows).collect()}
+    assert counts["g"] == 3 and abs(counts["v"] - 40_000) <= 2_000

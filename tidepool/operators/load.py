@@ -17,9 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Batches with at most this many distinct keys are broadcast to probe the
-# destination without shuffling it; larger batches use a shuffle anti-join.
-BROADCAST_KEY_LIMIT = 2_000_000
 SEED_RETIRED = "_SEED_RETIRED"
 
 
@@ -113,24 +110,13 @@ def drop_existing_keys(batch: DataFrame, existing: DataFrame, keys: Sequence[str
     """Batch rows whose composite key is not already held by ``existing``.
 
     Equality is exact and a NULL key part never matches, so NULL keys and
-    repeats inside the batch all survive.  When the batch's keys are few
-    they are broadcast to pick the matching keys out of ``existing``
-    without shuffling it; otherwise a shuffle anti-join is used.
+    repeats inside the batch all survive.  The batch's keys first pick the
+    matching keys out of ``existing``, so that neither join carries more keys
+    than the batch has; Spark broadcasts them where their bytes are few.
     """
     keys = list(keys)
-    bkeys = batch.select(*keys)
-    for k in keys:
-        bkeys = bkeys.where(F.col(k).isNotNull())
-    bkeys = bkeys.distinct()
-    n = bkeys.count()
-    ex = existing.select(*keys)
-    if n == 0:
-        return batch
-    if n <= BROADCAST_KEY_LIMIT:
-        # The matching keys are a subset of the batch's keys: also bounded.
-        hit = ex.join(F.broadcast(bkeys), keys, "left_semi").distinct()
-        return batch.join(F.broadcast(hit), keys, "left_anti")
-    return batch.join(ex, keys, "left_anti")
+    known = existing.select(*keys).join(batch.select(*keys), keys, "left_semi").distinct()
+    return batch.join(known, keys, "left_anti")
 
 
 def upsert_by_key(target: DataFrame, edits: DataFrame, keys: Sequence[str]) -> DataFrame:

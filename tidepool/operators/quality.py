@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from typing import Optional, Sequence
 
 from pyspark.errors import AnalysisException, ParseException, PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -245,3 +245,9 @@ def gate(results: DataFrame, rules: Sequence[QualityRule], keys: Sequence[str])
 
 class GateClosed(RuntimeError):
     """Raised before any destination write when a run fails its gate."""
+
+
+def require_open(run: Row) -> None:
+    """Raise GateClosed unless the run's row of :func:`gate` lets it load."""
+    if not run.gate_open:
+        raise GateClosed(f"quality gate closed: {run.failed_critical} critical rule(s), {run.total_failing_rows} failing row(s)")

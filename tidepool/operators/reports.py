@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tidepool.operators.quality import in_set_violation, pattern_violation, q
 
-# Distinct counts estimated below this are recounted exactly.
-EXACT_BELOW = 100_000
+# Small counts must be exact: those estimated below this are counted again.
+EXACT_BELOW = 200
 
 
 def unpivot_counts(df: DataFrame, exprs: dict[str, Column], name: str, value: str) -> DataFrame:
@@ -75,7 +75,7 @@ def _exact_distinct(df: DataFrame, keys: Sequence[str], column: str) -> DataFram
     )
 
 
-def profile_columns(df: DataFrame, rsd: float = 0.02) -> DataFrame:
+def profile_columns(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Row count, NULL count and distinct estimate per column in one scan.
 
     Columns estimated under EXACT_BELOW distinct values (cheap by
@@ -94,7 +94,7 @@ def profile_columns(df: DataFrame, rsd: float = 0.02) -> DataFrame:
     return df.sparkSession.createDataFrame(rows, "column_name STRING, rows BIGINT, nulls BIGINT, approx_distinct BIGINT")
 
 
-def distinct_per_group(df: DataFrame, keys: Sequence[str], column: str, name: str, rsd: float = 0.02) -> DataFrame:
+def distinct_per_group(df: DataFrame, keys: Sequence[str], column: str, name: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct non-NULL values of ``column`` per group (a sketch
     per group, one pass), recounted exactly for groups estimated under
     EXACT_BELOW so that small counts are exact.  NULL keys are groups."""

@@ -222,7 +222,7 @@ def parse_by_extension(
     from tidepool.sources.large_files import parse_large
 
     big = drops.where(_large_mask(drops))
-    head = decode_text(F.substring(F.col("content"), 1, 1 << 16), LATIN1)
+    head = F.substring_index(F.col("content").cast("string"), "\n", 1)
     big = big.withColumn("_sep", separator_by_extension(head, F.col("path"))).withColumn("_ext", extension_of(F.col("path")))
     utf8 = F.col("_ext").isin("psv", "txt")
     text_of = lambda b, first: F.when(

@@ -98,9 +98,8 @@ def parse_large(
     header = rows.where(F.col("_idx") == 0).select(*keep, fields(F.col("_rec")).alias("_h"))
     names = dot_names(F.col("_h")) if header_style == "dot" else underscore_names(F.col("_h"))
     header = header.select(*keep, names.alias("source_names"))
-    n_files = header.count()
     data = rows.where(F.col("_idx") >= (0 if with_header_row else 1))
-    joined = data.join(F.broadcast(header) if n_files <= 100_000 else header, keep)
+    joined = data.join(header, keep)
     return joined.select(
         *keep, F.col("source_names").alias("names"), "source_names", F.col("_idx").alias("record_no"),
         fields(F.col("_rec")).alias("fields"),
