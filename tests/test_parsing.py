@@ -98,6 +98,15 @@ def test_json_lines_fall_back_to_array(spark):
     assert sizes == [n for _, n in docs]
 
 
+def test_json_arrays_keep_digits_and_reject_other_texts(spark):
+    texts = ['[{"a": 12345678901234567890.123}, {"a": 2}]', '[{"a": 1}, {"a"', '["{}"]', "[1, null]", '[{"a": 1}, null]', "", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i INT, t STRING")
+    values = F.transform(json_lines_or_array(F.col("t")), lambda v: v.cast("string"))
+    got = dict(df.select("i", values).collect())
+    assert got.pop(0) == ['{"a":12345678901234567890.123}', '{"a":2}']
+    assert not any(got.values())
+
+
 def test_records_at_path(spark):
     bodies = [
         ('{"data": {"results": [{"x": 1}, {"x": 2}]}}', 2),

@@ -130,3 +130,17 @@ def ordered_head(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
     """
     head = df.orderBy(*order).limit(n)
     return head.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def newest_days(df: DataFrame, column: str, n: int) -> DataFrame:
+    """The rows of the newest days that together hold at least ``n`` rows.
+
+    Rows are counted per day first, so the later sort handles little more than
+    ``n`` rows, and the scan can skip everything older.  All rows come back
+    where fewer than ``n`` have a day.
+    """
+    days = df.where(F.col(column).isNotNull()).groupBy(F.to_date(column).alias("day")).count()
+    newer = Window.orderBy(F.col("day").desc())
+    reached = days.withColumn("rows", F.sum("count").over(newer)).where(F.col("rows") >= n)
+    first = reached.agg(F.max("day")).collect()[0][0]
+    return df if first is None else df.where(F.col(column) >= F.lit(first).cast(df.schema[column].dataType))

@@ -276,14 +276,15 @@ def fill_flag_columns(spark: SparkSession, base_dir: str) -> DataFrame:
 BANK_COLUMNS = ("Txn Date", "Amount", "Reference", "Memo", "Balance")
 
 
-def union_by_name(records: DataFrame, keep: list[str], known: tuple = ()) -> DataFrame:
+def union_by_name(records: DataFrame, headers: DataFrame, keep: list[str], known: tuple = ()) -> DataFrame:
     """Records of files with different headers aligned by exact name.
 
     Output columns are the ``known`` layout followed by any other name in
-    order of first appearance (file, position); only header names reach the
-    driver.  A name absent from a file is NULL.  Spaces become '_'.
+    order of first appearance (file, position) in ``headers``, which holds one
+    row per file; only header names reach the driver.  A name absent from a
+    file is NULL.  Spaces become '_'.
     """
-    first = records.select("drop_id", F.posexplode("names").alias("p", "n")).groupBy("n").agg(
+    first = headers.select("drop_id", F.posexplode("dot_names").alias("p", "n")).groupBy("n").agg(
         F.min(F.struct("drop_id", "p")).alias("o")
     )
     seen = [r.n for r in first.orderBy("o").collect()]
@@ -296,9 +297,9 @@ def union_by_name(records: DataFrame, keep: list[str], known: tuple = ()) -> Dat
 def union_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """All bank statement files concatenated by column name."""
     landing = Landing(spark, base_dir)
-    recs = D.parse_delimited(landing.matched(["bank_statements"]).where(_non_empty()))
-    recs = recs.withColumn("fields", D.normalize_fields(F.col("fields")))
-    return union_by_name(recs, ["drop_id", "record_no"], BANK_COLUMNS)
+    drops = landing.matched(["bank_statements"]).where(_non_empty())
+    recs = D.parse_delimited(drops).withColumn("fields", D.normalize_fields(F.col("fields")))
+    return union_by_name(recs, D.parse_headers(drops), ["drop_id", "record_no"], BANK_COLUMNS)
 
 
 def typed_long(long: DataFrame, group: list[str]) -> DataFrame:

@@ -98,7 +98,7 @@ def latest_rows(spark: SparkSession, base_dir: str, n: int = 50_000) -> DataFram
     lead = ["posting_date", "journal_id", "journal_line", "load_timestamp"]
     order = [F.col(c).desc_nulls_last() for c in lead]
     order += [F.col(c).asc_nulls_first() for c in g.columns if c not in lead]
-    return R.ordered_head(g, order, n).select("rank", *g.columns)
+    return R.ordered_head(R.newest_days(g, "posting_date", n), order, n).select("rank", *g.columns)
 
 
 def coerce_latin1_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -16,9 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tidepool.functions.patterns import glob_regex
 from tidepool.tables import read_table
 
-# Control tables above this many rows are not configuration any more.
-MAX_CONTROL_ROWS = 100_000
-
 
 class MappingError(ValueError):
     """A column mapping that cannot be parsed."""
@@ -157,16 +154,9 @@ class LookupRule:
     lookup_value_column: Optional[str]
 
 
-def _collect_small(df: DataFrame) -> list:
-    rows = df.limit(MAX_CONTROL_ROWS + 1).collect()
-    if len(rows) > MAX_CONTROL_ROWS:
-        raise ValueError("control table too large to be configuration")
-    return rows
-
-
 def specs_from_df(df: DataFrame) -> list[ImportSpec]:
     out = []
-    for r in _collect_small(df):
+    for r in df.collect():
         d = r.asDict()
         out.append(
             ImportSpec(
@@ -192,11 +182,11 @@ def specs_from_df(df: DataFrame) -> list[ImportSpec]:
 
 
 def rules_from_df(df: DataFrame) -> list[QualityRule]:
-    return [QualityRule(**r.asDict()) for r in _collect_small(df)]
+    return [QualityRule(**r.asDict()) for r in df.collect()]
 
 
 def lookups_from_df(df: DataFrame) -> list[LookupRule]:
-    return [LookupRule(**r.asDict()) for r in _collect_small(df)]
+    return [LookupRule(**r.asDict()) for r in df.collect()]
 
 
 def load_specs(spark: SparkSession, base_dir: str) -> dict[str, ImportSpec]:
