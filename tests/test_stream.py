@@ -92,10 +92,11 @@ def test_stream_equals_file_by_file_loading(spark):
             continue
         one = landing.matched(["gl_journal_daily"]).where(F.col("drop_id") == d.drop_id)
         rows, _ = conform_batches(parse_import_files(landing, one), LEDGER_TEXT_SCHEMA, ["drop_id", "record_no"])
-        for r in rows.select("journal_id", "journal_line").collect():
+        found = rows.select("journal_id", "journal_line").collect()
+        for r in found:
             if r.journal_id is None or r.journal_line is None or (r.journal_id, r.journal_line) not in keys:
                 extra += 1
-        keys |= {(r.journal_id, r.journal_line) for r in rows.select("journal_id", "journal_line").collect()
+        keys |= {(r.journal_id, r.journal_line) for r in found
                  if r.journal_id is not None and r.journal_line is not None}
     assert {r.drop_id for r in m} == loaded
     assert got.count() == g.count() + sum(r.rows_loaded for r in m)

@@ -25,12 +25,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Optional
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidepool.operators.audit import duration_seconds
 from tidepool.operators.load import Destination, drop_existing_keys, path_exists
+from tidepool.operators.sequence import running_max_before
 from tidepool.operators.staging import run_id_for
 from tidepool.plans.landing import Landing, import_headers, parse_import_files
 from tidepool.plans.load_jobs import conform_batches, first_keyed_run
@@ -103,11 +104,11 @@ class LedgerStream:
         meta = matched.select("import_name", "drop_id", "modified_at")
         _overwrite_epoch(meta.withColumn("epoch", F.lit(epoch).cast("bigint")), self.tables.seen)
         cursor = self._seen_before(epoch).agg(F.max("modified_at")).collect()[0][0]
-        w = Window.orderBy("drop_id").rowsBetween(Window.unboundedPreceding, -1)
-        prior = F.max("modified_at").over(w)
+        prior = F.col("_prior")
         if cursor is not None:
             prior = F.greatest(prior, F.lit(cursor).cast("timestamp_ntz"))
-        loads_meta = meta.withColumn("_prior", prior).where(
+        ordered = running_max_before(meta, ["import_name"], "drop_id", "modified_at", "_prior")
+        loads_meta = ordered.withColumn("_prior", prior).where(
             F.col("_prior").isNull() | (F.col("modified_at") > F.col("_prior"))
         ).select("drop_id")
         work = f"{self.tables.root}/work/epoch={epoch}"
@@ -129,10 +130,8 @@ class LedgerStream:
         text = T.StructType([f for f in self.schema.fields if f.name != "load_timestamp"])
         rows, _ = conform_batches(records.join(passing, "drop_id", "left_semi"), text, ["drop_id", "record_no", "modified_at"])
         rows = rows.withColumn("load_timestamp", F.col("modified_at").cast("timestamp_ntz"))
-        batch_runs = [r.run_id for r in runs_meta.select("run_id").collect()]
-        existing = self.destination.read(with_run_id=True).where(
-            F.col("run_id").isNull() | ~F.col("run_id").isin(batch_runs)
-        )
+        batch_runs = loads_meta.select(run_id_for(F.lit(self.spec.import_name), F.col("drop_id")).alias("run_id"))
+        existing = self.destination.read(with_run_id=True).join(batch_runs, "run_id", "left_anti")
         fresh = first_keyed_run(rows, self.keys) if self.keys else rows
         if self.keys:
             fresh = drop_existing_keys(fresh, existing, self.keys)
