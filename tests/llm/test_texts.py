@@ -8,6 +8,7 @@ from itertools import product
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tidepool.llm import language_id, markov_lm, mixing, ngram_join, packing, quality_rules, token_files
 from tidepool.llm.chains import Chains
@@ -77,8 +78,6 @@ def test_banding_reaches_its_recall():
 
 
 def test_token_files_round_trip(spark, tmp_path):
-    from tokenizers import Tokenizer
-
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     plain = Tokenizer.from_file(path)
     plain.encode_special_tokens = True
@@ -100,8 +99,6 @@ def test_token_files_round_trip(spark, tmp_path):
 
 
 def test_packing_places_every_token_once(spark):
-    from tokenizers import Tokenizer
-
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     plain = Tokenizer.from_file(path)
     plain.encode_special_tokens = True
@@ -120,6 +117,14 @@ def test_packing_places_every_token_once(spark):
     assert packing.pack(packing.cut(frame(spark, []), path)).count() == 0
 
 
+def test_packing_takes_more_than_a_million_spaces(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    rows = ["bal " + " " * 1_010_000 + "bel", "\n" * 2_000_000, "bal bel"]
+    found = packing.cut(frame(spark, rows), path).groupBy("doc_id").agg(F.sum("length")).collect()
+    sizes = [len(Tokenizer.from_file(path).encode(t, add_special_tokens=False).ids) + 1 for t in rows]
+    assert dict(map(tuple, found)) == dict(enumerate(sizes))
+
+
 def test_budgets_go_to_siblings_before_ancestors():
     tokens = {("a", "x"): 10, ("a", "y"): 100, ("b", "z"): 1000}
     assert rounded(mixing.budgets(tokens, 100, {}, 1)) == {("a", "x"): 10, ("a", "y"): 40, ("b", "z"): 50}

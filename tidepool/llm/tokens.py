@@ -7,18 +7,25 @@ import re
 from array import array
 from collections import defaultdict
 from collections.abc import Callable
+from functools import cache
 from itertools import count, islice
 
 import numpy as np
 
 MOST_WORDS = 500_000  # that an encoder remembers before it starts afresh
 
+# tiktoken steps back through a run of white space and fails on a million characters.
+LONG_SPACE = 100_000
+LONG_SPACES = re.compile(r"(?<!\s)\s{%d}" % LONG_SPACE)
+
 
 def byte_encoder(path: str) -> Callable[[str], np.ndarray]:
     """Encoder for a byte-level BPE ``tokenizer.json`` whose ids follow the order
     of its merges.  The vocabulary is run by tiktoken, which gives the same ids
-    several times faster; special tokens' strings are ordinary text."""
+    several times faster; special tokens' strings are ordinary text.  Texts with
+    very long white space, on which tiktoken fails, go to the slower library."""
     import tiktoken
+    from tokenizers import Tokenizer
 
     with open(path, encoding="utf-8") as file:
         read = json.load(file)
@@ -27,7 +34,19 @@ def byte_encoder(path: str) -> Callable[[str], np.ndarray]:
     ranks = {bytes(symbols[c] for c in token): i for token, i in read["model"]["vocab"].items() if token not in special}
     pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
     encoding = tiktoken.Encoding("bytes", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: np.array(encoding.encode_ordinary(text), np.uint32)
+
+    @cache
+    def whole() -> Tokenizer:
+        made = Tokenizer.from_file(path)
+        made.encode_special_tokens = True
+        return made
+
+    def encode(text: str) -> np.ndarray:
+        if len(text) >= LONG_SPACE and LONG_SPACES.search(text):
+            return np.array(whole().encode(text, add_special_tokens=False).ids, np.uint32)
+        return np.array(encoding.encode_ordinary(text), np.uint32)
+
+    return encode
 
 
 def byte_symbols() -> dict[str, int]:
