@@ -16,6 +16,8 @@ from tidepool.llm.chains import Chains
 # Made-up words: the texts of these tests mean nothing.
 WORDS = ["".join(p) for p in product("bdfk", "aeiou", "lmnr")]
 ODD = [None, "", " \n ", "!!! 123", "a", "ab\x00c d\u00e9 \U0001f600", "word " * 3000, "x" * 50_000]
+# Made up for these tests: texts that hold the strings of added tokens.
+MARKED = ["page one <|endoftext|> page two", "a<|endoftext|>b<|startoftext|> <|ENDOFTEXT|>", "<|endoftext|>"]
 
 
 def texts(seed=0, n=60):
@@ -80,8 +82,7 @@ def test_banding_reaches_its_recall():
 def test_token_files_round_trip(spark, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
-    rows = [*texts(), "DON'T l'\u00c9t\u00e9 <|endoftext|> \u0130 \u03a3\u03a3 a\u0301"]
+    rows = [*texts(), "DON'T l'\u00c9t\u00e9 <|endoftext|> \u0130 \u03a3\u03a3 a\u0301", *MARKED]
     files = token_files.write(frame(spark, rows), f"file://{tmp_path}/tokens", path)
     found = sorted(token_files.read(files).collect())
     start = 0
@@ -101,8 +102,7 @@ def test_token_files_round_trip(spark, tmp_path):
 def test_packing_places_every_token_once(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
-    rows = texts()
+    rows = [*texts(), *MARKED]
     placed = packing.pack(packing.cut(frame(spark, rows), path, length=64), 64).collect()
     ids, sequences = {}, {}
     for r in sorted(placed, key=lambda r: (r.doc_id, r.piece)):

@@ -19,13 +19,13 @@ LONG_SPACE = 100_000
 LONG_SPACES = re.compile(r"(?<!\s)\s{%d}" % LONG_SPACE)
 
 
+@cache
 def byte_encoder(path: str) -> Callable[[str], np.ndarray]:
     """Encoder for a byte-level BPE ``tokenizer.json`` whose ids follow the order
     of its merges.  The vocabulary is run by tiktoken, which gives the same ids
-    several times faster; special tokens' strings are ordinary text.  Texts with
-    very long white space, on which tiktoken fails, go to the slower library."""
+    several times faster.  Texts with very long white space, on which it fails,
+    and those that hold an added token's string go to the slower library."""
     import tiktoken
-    from tokenizers import Tokenizer
 
     with open(path, encoding="utf-8") as file:
         read = json.load(file)
@@ -36,13 +36,13 @@ def byte_encoder(path: str) -> Callable[[str], np.ndarray]:
     encoding = tiktoken.Encoding("bytes", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
     @cache
-    def whole() -> Tokenizer:
-        made = Tokenizer.from_file(path)
-        made.encode_special_tokens = True
-        return made
+    def whole():
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(path)
 
     def encode(text: str) -> np.ndarray:
-        if len(text) >= LONG_SPACE and LONG_SPACES.search(text):
+        if any(token in text for token in special) or (len(text) >= LONG_SPACE and LONG_SPACES.search(text)):
             return np.array(whole().encode(text, add_special_tokens=False).ids, np.uint32)
         return np.array(encoding.encode_ordinary(text), np.uint32)
 
@@ -70,7 +70,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.whole = Tokenizer.from_file(path)
-        self.whole.encode_special_tokens = True
+        self.added = [t.content for t in self.whole.get_added_tokens_decoder().values()]
         self.tokenize = self.whole.model.tokenize  # kept, as each look-up of the model copies it
         self.pieces: dict[str, bytes] = {}
         self.forget()
@@ -80,7 +80,7 @@ class WordEncoder:
         """Ids, as 32-bit numbers, of a run of text without ASCII white space.
         Bytes take less memory than lists, and the garbage collector skips them."""
         text = word.decode("utf-8")
-        if not self.PLAIN.fullmatch(text):
+        if not self.PLAIN.fullmatch(text) or any(token in text for token in self.added):
             return array("I", self.whole.encode(text, add_special_tokens=False).ids).tobytes()
         found = self.SPLIT.findall(text.lower())
         for piece in found:
