@@ -142,11 +142,17 @@ def test_mixture_fills_budgets_with_whole_rows(spark):
     got = mixing.mix(rows, levels, {("a",): 3.0}, share=1.0, epochs=2).withColumn("n", mixing.words()).groupBy("source").agg(F.sum("n"), F.max("epoch")).collect()
     held = sum(i % 7 + 1 for i in range(400))
     sums = {r[0]: r[1] for r in got}
-    assert 0 <= 0.75 * held - sums["a"] < 8 and 0 <= 0.25 * held - sums["b"] < 8
+    assert 0 <= sums["a"] - 0.75 * held < 8 and 0 <= sums["b"] - 0.25 * held < 8
     assert {r[0]: r[2] for r in got} == {"a": 1, "b": 0, None: 0}
     assert mixing.mix(rows.where("false"), levels, {}).count() == 0
 
 
+def test_long_rows_leave_no_source_short(spark):
+    rows = spark.createDataFrame([(i, "w " * (500 if i % 10 == 0 else 10), i // 10) for i in range(300)], "doc_id long, text string, source long")
+    got = mixing.mix(rows, {"source": F.col("source")}, {}, share=0.6).groupBy("source").agg(F.sum(mixing.words()), F.count("*")).collect()
+    assert len(got) == 30 and all(0.6 * 590 <= r[1] <= 590 and r[2] <= 10 for r in got)
+
+
 def test_quality_rules_on_held_out_rows(spark):
     rng = random.Random(3)
     good = texts(1, 150)[:150]

@@ -4,7 +4,7 @@ A token budget is handed down a tree, such as domain, language and source, by
 the weights of the children.  What a child cannot use, because it has too few
 tokens even when repeated, goes to its siblings first and only then back to the
 level above.  Each leaf fills its budget from seeded epochs: every epoch is the
-leaf in a new random order, the last one is cut where the budget ends.
+leaf in a new random order, the last one ends with the row that fills the budget.
 """
 
 from __future__ import annotations
@@ -66,9 +66,10 @@ def mix(documents: DataFrame, levels: Mapping[str, Column], weights: Mapping[tup
     levels: the tree's levels from the top, as name and column; a null is a
     child of its own.  share: the budget, as a share of all tokens.  size: the
     tokens of a row, by default its words; a leaf without any is kept once.
-    epochs: how often a row may come at most.  A leaf is taken up to the last
-    row that its budget covers whole; rows that share key and leaf are taken
-    together.  An ``epoch`` column that ``documents`` has already is replaced.
+    epochs: how often a row may come at most.  A leaf is taken up to the row
+    that fills its budget, so that a long row never leaves it short; rows that
+    share key and leaf are taken together.  An ``epoch`` column that
+    ``documents`` has already is replaced.
     """
     size = words() if size is None else size
     names = [f"__{i}" for i in range(len(levels))]
@@ -87,12 +88,11 @@ def mix(documents: DataFrame, levels: Mapping[str, Column], weights: Mapping[tup
     drawn = sized.join(F.broadcast(plan), names).withColumn("__order", order).withColumn("__bin", F.shiftright("__order", 52))
     bins = drawn.groupBy(*names, "__rest", "__bin").agg(F.sum("__tokens").alias("n"))
     before = F.sum("n").over(Window.partitionBy(*names).orderBy("__bin")) - F.col("n")
-    last = bins.withColumn("before", before).where("before <= __rest and before + n > __rest").select(*names, "__bin", "before")
+    last = bins.withColumn("before", before).where("before < __rest and before + n >= __rest").select(*names, "__bin", "before")
     inside = drawn.join(F.broadcast(last), [*names, "__bin"]).groupBy(*names, "__bin", "before", "__rest", "__order").agg(F.sum("__tokens").alias("n"))
     upto = F.col("before") + F.sum("n").over(Window.partitionBy(*names).orderBy("__order"))
-    ends = inside.withColumn("upto", upto).where("upto <= __rest").groupBy(*names).agg(F.max("__order").alias("__end"))
-    edges = last.select(*names, F.shiftleft("__bin", 52).alias("__from")).join(ends, names, "left")
-    cuts = plan.join(edges, names, "left").select(*names, "__whole", F.coalesce("__end", F.greatest("__from", F.lit(1 - 2**63)) - 1, F.lit(-(2**63))).alias("__end")).collect()
+    ends = inside.withColumn("upto", upto).where("upto >= __rest").groupBy(*names).agg(F.min("__order").alias("__end"))
+    cuts = plan.join(ends, names, "left").select(*names, "__whole", F.coalesce("__end", F.lit(-(2**63)))).collect()
     cuts = spark.createDataFrame(cuts, ", ".join(f"{n} string" for n in names) + ", __whole int, __end long")
 
     joined = documents.select(*[c for c in documents.columns if c != "epoch"], *tree, F.col(key).alias("__key")).join(F.broadcast(cuts), names)
