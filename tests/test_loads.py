@@ -125,3 +125,6 @@ def test_distinct_counts_are_exact_when_small_and_close_when_large(spark):
     assert got[0] == 33 and all(abs(got[g] - 20_000) <= 1_000 for g in (1, 2))
     counts = {r.column_name: r.approx_distinct for r in profile_columns(rows).collect()}
     assert counts["g"] == 3 and abs(counts["v"] - 40_000) <= 2_000
+    # A coarser sketch is off by more than 3% here.
+    hard = spark.range(780_000, 800_000)
+    assert abs(profile_columns(hard).first().approx_distinct - 20_000) <= 600

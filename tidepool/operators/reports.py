@@ -16,6 +16,7 @@ from tidepool.operators.quality import in_set_violation, pattern_violation, q
 
 # Small counts must be exact: those estimated below this are counted again.
 EXACT_BELOW = 200
+SKETCHES_EACH = 3  # columns in one aggregation
 
 
 def unpivot_counts(df: DataFrame, exprs: dict[str, Column], name: str, value: str) -> DataFrame:
@@ -75,16 +76,19 @@ def _exact_distinct(df: DataFrame, keys: Sequence[str], column: str) -> DataFram
     )
 
 
-def profile_columns(df: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Row count, NULL count and distinct estimate per column in one scan.
+def profile_columns(df: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Row count, NULL count and distinct estimate per column.
 
-    Columns estimated under EXACT_BELOW distinct values (cheap by
+    Each scan takes a few columns, as many fine sketches in one aggregation
+    take long to compile.  Columns estimated under EXACT_BELOW distinct values (cheap by
     definition) are recounted exactly, so small counts are exact.
     """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(df.columns):
-        aggs += [F.count_if(q(c).isNull()).alias(f"_n{i}"), F.approx_count_distinct(q(c), rsd).alias(f"_d{i}")]
-    r = df.agg(*aggs).collect()[0]
+    r = {}
+    for at in range(0, len(df.columns), SKETCHES_EACH):
+        aggs = [F.count(F.lit(1)).alias("_rows")]
+        for i, c in enumerate(df.columns[at : at + SKETCHES_EACH], at):
+            aggs += [F.count_if(q(c).isNull()).alias(f"_n{i}"), F.approx_count_distinct(q(c), rsd).alias(f"_d{i}")]
+        r |= df.agg(*aggs).collect()[0].asDict()
     small = [c for i, c in enumerate(df.columns) if r[f"_d{i}"] < EXACT_BELOW]
     exact = {}
     if small:
