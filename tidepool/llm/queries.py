@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import block_search, language_id, markov_lm, metric_join, mixing, ngram_join, packing, quality_rules, token_files, url_rules
+from tidepool.llm import block_search, language_id, markov_lm, metric_join, mixing, ngram_join, packing, pair_bitmaps, phrases, quality_rules, token_counts, token_files, url_rules
 from tidepool.llm.common import id_remainder, saved
 from tidepool.session import scratch_path
 from tidepool.tables import read_table
@@ -103,3 +103,20 @@ def text_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
     held_out = id_remainder("doc_id", 7) == 2
     scored = markov_lm.score(read_table(spark, base_dir, "documents"), ~held_out)
     return scored.withColumn("held_out", ~F.col("learned")).select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def token_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it is over 1,024 tokens."""
+    found = token_counts.count(read_table(spark, base_dir, "documents"), tokenizer("byte_bpe_50k.json"))
+    return found.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def tokenizer_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how usual
+    the pairs of ids are that its texts link."""
+    return pair_bitmaps.score(read_table(spark, base_dir, "documents"), tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"))
+
+
+def collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.collocations(read_table(spark, base_dir, "documents"))
