@@ -30,7 +30,7 @@ from tidepool.session import scratch_path
 
 LONGEST = 3  # words in a phrase
 BREAK = "[.,;:!?\\x0A-\\x0D]+"  # phrases do not reach over these
-SLOTS = 1 << 23
+SLOTS = 1 << 22  # the two tables take a byte for each, at any size of the corpus
 NEVER = 255
 SCAN_BYTES = 8_000_000  # of text, whose phrases a task counts at a time
 MOST_WORDS = 1 << 21  # that a task tells apart before it starts afresh
@@ -120,7 +120,9 @@ def scan_shard(texts: DataFrame, levels: np.ndarray, scan: int, shards: int) ->
         yield from counted()
 
     found = map_arrow(texts.where(F.col("shard") == scan % shards).select("lang", "words"), read, COUNTS)
-    return found.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
+    found = saved(found.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n")), "phrase-counts")
+    shared.destroy()  # its copies would otherwise stay on every machine's disk
+    return found
 
 
 def mark_frequent(frequent: DataFrame, levels: np.ndarray, scan: int) -> None:
@@ -156,7 +158,7 @@ def counts(documents: DataFrame, *, text: str = "text", lang: str = "lang", leas
     levels = np.full((2, SLOTS), NEVER, np.uint8)
     found, sums, scan, last = [], None, 0, shards - 1
     while scan <= last:
-        found.append(saved(scan_shard(texts, levels, scan, shards), "phrase-counts"))
+        found.append(scan_shard(texts, levels, scan, shards))
         if scan < 2 * shards:
             # Only words and pairs let longer phrases in.
             short = found[-1].where(F.col("size") < LONGEST)
