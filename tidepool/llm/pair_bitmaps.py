@@ -15,7 +15,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
-from itertools import count, islice
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,8 @@ BLOCK = 4096  # documents whose places one bitmap covers
 BLOCK_BYTES = 4_000_000  # of text, beyond which a block ends earlier
 DENSE = BLOCK // 16  # from so many documents on, a bit for each place is shorter than a list
 MOST_CHARACTERS = 4_000_000  # of fields that a worker remembers before it starts afresh
+LONG_FIELD = 10_000  # characters
+BYTE_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 MARK = "▁"  # stands for a space in sentencepiece vocabularies
 POSTINGS = "a int, b int, block long, plane int, n int, fresh int, bitmap binary"
 
@@ -44,12 +46,16 @@ class FieldPairs:
 
     def __init__(self, byte_path: str, piece_path: str) -> None:
         from sentencepiece import SentencePieceProcessor
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
         self.first = Tokenizer.from_file(byte_path)
         self.first.encode_special_tokens = True
         symbols = byte_symbols()
-        self.first_bytes = {i: bytes(symbols[c] for c in t) for t, i in self.first.get_vocab(False).items() if all(c in symbols for c in t)}
+        ranks = {bytes(symbols[c] for c in t): i for t, i in self.first.get_vocab(False).items()}
+        self.first_sizes = np.array([len(t) for t, _ in sorted(ranks.items(), key=lambda item: item[1])])
+        # The same ids several times faster, but not for very long white space.
+        self.words = Encoding("words", pat_str=BYTE_WORDS, mergeable_ranks=ranks, special_tokens={})
         self.second = SentencePieceProcessor(model_file=piece_path)
         pieces = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
         inside = set("".join(p.lstrip(MARK) if p.startswith(MARK) else p[1:] for p in pieces))
@@ -59,6 +65,7 @@ class FieldPairs:
         self.held = "".join(c for c in sorted(inside) if re.match(f"[{SPACE}]", c))
         self.cuts = re.compile(f"(?<=[^{SPACE}])(?=[{SPACE}])" + (f"(?![{self.held}])" if self.held else ""))
         self.second_bytes = [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace(MARK, " ").encode() for i, p in enumerate(pieces)]
+        self.second_sizes = np.array([len(p) for p in self.second_bytes])
         self.guard = len(self.second.encode("\n"))
         self.forget()
 
@@ -74,22 +81,36 @@ class FieldPairs:
             return self.cuts.split(text) if text else []
         return FIELDS.findall(text)
 
-    def align(self, field: str, a: list[int], b: list[int]) -> tuple[str | None, tuple[int, int, int], list[int]]:
-        """Groups of tokens that cover the same bytes, and the pairs that end them."""
-        left, right = [self.first_bytes[i] for i in a], [self.second_bytes[i] for i in b]
-        if not b"".join(left) == b"".join(right) == field.encode():
-            return None, (0, 0, 0), []
-        groups, pairs, j, at_b, i0, j0, at_a = [], [], 0, 0, 0, 0, 0
-        for i, token in enumerate(left):
-            at_a += len(token)
-            while at_b < at_a:
-                at_b += len(right[j])
-                j += 1
-            if at_a == at_b:
-                groups.append(f"{','.join(map(str, a[i0 : i + 1]))}|{','.join(map(str, b[j0:j]))}")
-                pairs.append(a[i] << 32 | b[j - 1])
-                i0, j0 = i + 1, j
-        return ";".join(groups), (len(a), len(b), len(pairs)), pairs
+    def encode(self, fields: list[str]) -> tuple[list[list[int]], list[list[int]]]:
+        """Ids of both kinds; those of the second are empty where they miss the text."""
+        first = [self.words.encode_ordinary(f) if len(f) < LONG_FIELD else self.first.encode(f, add_special_tokens=False).ids for f in fields]
+        # The guard keeps the encoder's own leading space apart from the field.
+        second = [ids[self.guard :] for ids in self.second.encode(["\n" + f for f in fields], num_threads=1)]
+        size = self.second_bytes.__getitem__
+        if b"".join([size(i) for ids in second for i in ids]) != "".join(fields).encode():
+            second = [ids if b"".join(map(size, ids)) == f.encode() else [] for f, ids in zip(fields, second)]
+        return first, second
+
+    def align(self, fields: list[str]) -> None:
+        """Enter new fields, with the groups of tokens that cover the same bytes
+        and the pairs that end them."""
+        first, second = self.encode(fields)
+        first = [a if b else [] for a, b in zip(first, second)]
+        a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (first, second))
+        ends_a, ends_b = np.cumsum(self.first_sizes[a]), np.cumsum(self.second_sizes[b])
+        _, last_a, last_b = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)
+        tokens = np.array([list(map(len, first)), list(map(len, second))]).T.reshape(-1, 2)
+        upto = np.searchsorted(last_a, np.cumsum(tokens[:, 0]))
+        links = np.diff(upto, prepend=0)
+        single = (np.diff(last_a, prepend=-1) == 1) & (np.diff(last_b, prepend=-1) == 1)
+        groups = [f"{x}|{y}" for x, y in zip(a[last_a].tolist(), b[last_b].tolist())]
+        for g in np.flatnonzero(~single).tolist():
+            i, j = (last_a[g - 1] + 1, last_b[g - 1] + 1) if g else (0, 0)
+            groups[g] = f"{','.join(map(str, a[i : last_a[g] + 1].tolist()))}|{','.join(map(str, b[j : last_b[g] + 1].tolist()))}"
+        starts = (upto - links).tolist()
+        self.groups += [";".join(groups[s:e]) or None for s, e in zip(starts, upto.tolist())]
+        self.numbers = np.concatenate([self.numbers, np.column_stack([tokens, links])])
+        self.pairs = np.append(self.pairs, a[last_a] << 32 | b[last_b])
 
     def read(self, texts: list[str]) -> list[np.ndarray]:
         """Numbers of the fields of each text; fields not met before are encoded."""
@@ -99,13 +120,7 @@ class FieldPairs:
         codes = [np.fromiter(map(self.index.__getitem__, self.fields(t)), np.int64) for t in texts]
         new = list(islice(self.index, seen, None))
         if new:
-            first = [e.ids for e in self.first.encode_batch_fast(new, add_special_tokens=False)]
-            # The guard keeps the encoder's own leading space apart from the field.
-            second = [ids[self.guard :] for ids in self.second.encode(["\n" + f for f in new], num_threads=1)]
-            found = list(map(self.align, new, first, second))
-            self.groups += [g for g, _, _ in found]
-            self.numbers = np.concatenate([self.numbers, np.array([n for _, n, _ in found])])
-            self.pairs = np.append(self.pairs, np.array([p for _, _, pairs in found for p in pairs], np.int64))
+            self.align(new)
             self.characters += sum(map(len, new))
         return codes
 
