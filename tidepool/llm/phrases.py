@@ -4,7 +4,9 @@ Phrases are counted by dynamic itemset counting.  The texts lie in shards that
 are scanned in turn, over and over.  Words are counted from the first scan on;
 a longer phrase joins in as soon as both phrases that it consists of, all but its
 last word and all but its first, have been seen often enough, and it stays for
-one full cycle.  So phrases of all lengths are counted in the same scans, and
+one full cycle.  Numbers of words are added up after every scan; pairs are many,
+so that theirs are added up only once all have gone through their cycle, and until
+then a pair lets longer phrases in if a single scan has seen it often enough.  So phrases of all lengths are counted in the same scans, and
 those that cannot be frequent are hardly ever counted at all.
 
 What has been seen often enough is known to all tasks by two tables of fixed
@@ -17,6 +19,7 @@ from __future__ import annotations
 import string
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 from itertools import count, islice
 
 import numpy as np
@@ -156,23 +159,33 @@ def counts(documents: DataFrame, *, text: str = "text", lang: str = "lang", leas
     texts.where("words is not null").write.mode("overwrite").partitionBy("shard").parquet(path)
     texts = documents.sparkSession.read.schema("lang string, words string, shard int").parquet(path)
     levels = np.full((2, SLOTS), NEVER, np.uint8)
-    found, sums, scan, last = [], None, 0, shards - 1
-    while scan <= last:
+    found, scan = [], 0
+    words = pairs = None
+    while scan < shards or scan <= last_level(levels) + shards:
         found.append(scan_shard(texts, levels, scan, shards))
-        if scan < 2 * shards:
-            # Only words and pairs let longer phrases in.
-            short = found[-1].where(F.col("size") < LONGEST)
-            sums = saved((sums.union(short) if sums else short).groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n")), "phrase-sums")
-            before = int((levels != NEVER).sum())
-            mark_frequent(sums.where(F.col("n") >= least), levels, scan)
-            if int((levels != NEVER).sum()) > before:
-                last = scan + shards
+        if scan < shards:
+            new = found[-1].where("size = 1")
+            words = saved(summed([words, new] if words else [new]), "words")
+            mark_frequent(words.where(F.col("n") >= least), levels, scan)
+        if pairs is None and scan >= shards - 1 and scan == last_level(levels[:1]) + shards:
+            pairs = saved(summed([f.where("size = 2") for f in found]).where(F.col("n") >= least), "pairs")
+            mark_frequent(pairs, levels, scan)
+        else:
+            mark_frequent(found[-1].where((F.col("size") == 2) & (F.col("n") >= least)), levels, scan)
         scan += 1
-    total = found[0]
-    for one in found[1:]:
-        total = total.union(one)
-    total = total.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
-    return saved(total.where((F.col("n") >= least) | (F.col("size") == 1)), "phrases")
+    triples = summed([f.where("size = 3") for f in found]).where(F.col("n") >= least)
+    return saved(words.union(pairs).union(triples) if pairs else words, "phrases")
+
+
+def last_level(levels: np.ndarray) -> int:
+    """The last scan that has let longer phrases in."""
+    marked = levels[levels != NEVER]
+    return int(marked.max()) if len(marked) else -NEVER
+
+
+def summed(tables: list[DataFrame]) -> DataFrame:
+    """The numbers of several scans added up."""
+    return reduce(DataFrame.union, tables).groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
 
 
 def collocations(documents: DataFrame, *, text: str = "text", lang: str = "lang", least: int = 10, top: int = 2000, cover: int = 50, shards: int = 4) -> DataFrame:
