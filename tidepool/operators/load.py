@@ -92,6 +92,11 @@ class Destination:
             .parquet(self.path)
         )
 
+    def append_runs(self, df: DataFrame) -> None:
+        """Write rows that carry their own ``run_id``, each run replacing itself."""
+        cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
+        df.select(*cols, "run_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(self.path)
+
     def replace_runs(self, df: DataFrame) -> None:
         """Truncate and insert rows that carry their own ``run_id``."""
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]

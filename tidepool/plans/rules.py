@@ -8,6 +8,8 @@ guarded by the run's import), and one more aggregation serves all
 
 from __future__ import annotations
 
+import re
+from functools import reduce
 from typing import Optional, Sequence
 
 from pyspark.sql import DataFrame
@@ -16,6 +18,7 @@ from pyspark.sql import types as T
 
 from tidepool.operators import quality as Q
 from tidepool.plans.landing import Landing, wide
+from tidepool.sources import delimited as D
 from tidepool.spec import QualityRule
 
 
@@ -36,9 +39,24 @@ def rule_results(
     column per staged column, e.g. read back from the staging table).
     Returns ``keys`` + rule_id, status, rows_failed, error_message.
     """
-    rules = landing.rules if rules is None else rules
     keys = list(keys)
-    spark = landing.spark
+    schema = runs.select(*keys).schema
+    for name, typ in (("rule_id", T.IntegerType()), ("status", T.StringType()), ("rows_failed", T.LongType()), ("error_message", T.StringType())):
+        schema = schema.add(name, typ)
+    groups = compiled_rules(landing, runs, rules, ignore_case)
+    parts = [_evaluate(runs, records, staged, keys, members) for members in groups]
+    return reduce(DataFrame.unionByName, parts) if parts else landing.spark.createDataFrame([], schema)
+
+
+def compiled_rules(
+    landing: Landing, runs: DataFrame, rules: "Sequence[QualityRule] | None" = None, ignore_case: bool = False
+) -> list[list[tuple[list[str], Q.CompiledRule]]]:
+    """The active rules of the runs' staging tables, each with its imports.
+
+    Spark resolves names without regard to case, so tables whose columns
+    differ only in case come in separate groups.
+    """
+    rules = landing.rules if rules is None else rules
     cols_by_import: dict[str, set[str]] = {}
     for r in runs.select("import_name", F.explode_outer("names").alias("n")).distinct().collect():
         cols_by_import.setdefault(r.import_name, set())
@@ -47,23 +65,10 @@ def rule_results(
     by_table: dict[str, list[str]] = {}
     for imp in sorted(cols_by_import):
         by_table.setdefault(landing.specs[imp].staging_table, []).append(imp)
-    compiled: list[tuple[list[str], Q.CompiledRule]] = []
-    for table, imps in sorted(by_table.items()):
-        cols = sorted(set().union(*[cols_by_import[i] for i in imps]))
-        probe = Q.probe_frame(spark, cols)
-        for r in Q.active_rules_for(rules, table):
-            compiled.append((imps, Q.compile_rule(r, probe, ignore_case)))
-    schema = runs.select(*keys).schema
-    for name, typ in (("rule_id", T.IntegerType()), ("status", T.StringType()), ("rows_failed", T.LongType()), ("error_message", T.StringType())):
-        schema = schema.add(name, typ)
-    if not compiled:
-        return spark.createDataFrame([], schema)
-
-    # Spark resolves names without regard to case, so tables whose columns
-    # differ only in case are evaluated in separate passes.
     groups: list[tuple[dict[str, str], list]] = []
     for table, imps in sorted(by_table.items()):
-        mine = [(i, c) for i, c in compiled if i == imps]
+        probe = Q.probe_frame(landing.spark, sorted(set().union(*[cols_by_import[i] for i in imps])))
+        mine = [(imps, Q.compile_rule(r, probe, ignore_case)) for r in Q.active_rules_for(rules, table)]
         cols = {c for _, cr in mine if cr.error is None for c in cr.columns}
         for seen, members in groups:
             if all(seen.get(c.lower(), c) == c for c in cols):
@@ -72,11 +77,38 @@ def rule_results(
                 break
         else:
             groups.append(({c.lower(): c for c in cols}, list(mine)))
-    parts = [_evaluate(runs, records, staged, keys, members) for _, members in groups if members]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return [members for _, members in groups if members]
+
+
+def broken_records(landing: Landing, runs: DataFrame, records: DataFrame, failed: DataFrame, keys: Sequence[str] = ("drop_id", "import_name")) -> DataFrame:
+    """The records behind every FAIL: ``keys``, rule_id, record_no and
+    ``value``, the record's text in the rule's target column.
+
+    ``failed`` holds ``keys`` + rule_id of the failed rules.  For ``UNIQUE`` all
+    records with a repeated value are listed.  Repeated values are found by one
+    aggregation, so a value that most records share moves only once.
+    """
+    keys, parts = list(keys), []
+    value = lambda c: D.pick(F.col("names"), F.col("fields"), c.rule.target_column) if c.rule.target_column else F.lit(None).cast("string")
+    for members in compiled_rules(landing, runs):
+        usable = [(imps, c) for imps, c in members if c.error is None]
+        needed = sorted({name for _, c in usable for name in c.columns})
+        rows = records.select(*keys, "record_no", "names", "fields", *[D.pick(F.col("names"), F.col("fields"), c).alias(c) for c in needed])
+        mine = lambda imps: F.col("import_name").isin(imps)
+        for unique in (False, True):
+            found = [F.when(mine(imps) & (F.lit(True) if unique else c.condition), F.struct(F.lit(c.rule_id).alias("rule_id"), value(c).alias("value")))
+                     for imps, c in usable if (c.unique_column is not None) == unique]
+            if found:
+                hits = rows.select(*keys, "record_no", F.inline(F.filter(F.array(*found), lambda x: x.isNotNull())))
+                hits = hits.join(failed.select(*keys, "rule_id"), [*keys, "rule_id"], "left_semi")
+                if unique:
+                    # A null is one value; flag and text make up a key that can be compared.
+                    hits = hits.withColumns({"_null": F.col("value").isNull(), "_text": F.coalesce("value", F.lit(""))})
+                    same = [*keys, "rule_id", "_null", "_text"]
+                    hits = hits.join(hits.groupBy(*same).count().where("count > 1"), same, "left_semi")
+                parts.append(hits.select(*keys, "rule_id", "record_no", "value"))
+    schema = runs.select(*keys).schema.add("rule_id", T.IntegerType()).add("record_no", T.IntegerType()).add("value", T.StringType())
+    return reduce(DataFrame.unionByName, parts) if parts else landing.spark.createDataFrame([], schema)
 
 
 def _evaluate(runs, records, staged, keys, compiled) -> DataFrame:
@@ -134,8 +166,6 @@ def _evaluate(runs, records, staged, keys, compiled) -> DataFrame:
     return out.select(*keys, "r.*")
 
 
-
-
 def gate_for_runs(landing: Landing, runs: DataFrame, results: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Gate per run; runs without active rules are open with count 0."""
     g = Q.gate(results, landing.rules, keys)
@@ -151,6 +181,12 @@ def gate_for_runs(landing: Landing, runs: DataFrame, results: DataFrame, keys: S
     )
 
 
+def is_expression_error(error: Exception) -> bool:
+    """Does the error come from a rule's text or from values it cannot take?
+    Spark marks these with an SQL state of class 22 or 42."""
+    return re.search(r"SQLSTATE: (22|42)", str(error)) is not None
+
+
 def materialized_results(
     landing: Landing,
     runs: DataFrame,
@@ -163,9 +199,10 @@ def materialized_results(
 
     All rules are counted in one shared job.  A rule whose expression fails
     while running (for instance a cast that ANSI mode rejects) would fail
-    that job, so on failure every rule is evaluated on its own and the ones
+    that job, so then every rule is evaluated on its own and the ones
     that fail get status ERROR with the error text; the others keep their
-    counts.
+    counts.  Any other failure, such as a lost executor or a full disk, says
+    nothing about the data and is raised, so that nothing loads unchecked.
     """
     from pyspark.errors import PySparkException
     from py4j.protocol import Py4JJavaError
@@ -175,8 +212,9 @@ def materialized_results(
         results = rule_results(landing, runs, records, keys=keys, staged=staged)
         results.write.mode("overwrite").parquet(path)
         return spark.read.parquet(path)
-    except (PySparkException, Py4JJavaError):
-        pass
+    except (PySparkException, Py4JJavaError) as exc:
+        if not is_expression_error(exc):
+            raise
     parts = []
     for i, rule in enumerate(r for r in landing.rules if r.is_active):
         one = f"{path}_rule_{i}"
@@ -184,6 +222,8 @@ def materialized_results(
             rule_results(landing, runs, records, keys=keys, rules=[rule], staged=staged).write.mode("overwrite").parquet(one)
             parts.append(spark.read.parquet(one))
         except (PySparkException, Py4JJavaError) as exc:
+            if not is_expression_error(exc):
+                raise
             tables = [s.import_name for s in landing.specs.values() if s.staging_table == rule.target_table]
             err = runs.where(F.col("import_name").isin(tables)).select(
                 *keys, F.lit(int(rule.rule_id)).alias("rule_id"), F.lit("ERROR").alias("status"),
