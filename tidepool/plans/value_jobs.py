@@ -96,3 +96,26 @@ def labor_cost(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sum("hours").alias("hours"), F.sum(F.col("hours") * F.col("rate")).alias("cost"),
         F.count_if(F.col("hours").isNotNull() & F.col("rate").isNull()).alias("unpriced"),
     )
+
+
+# Reference SQL (DuckDB, input tables as views) stating what a job above returns.
+
+LEDGER_IN_USD_SQL = """
+WITH answers AS (
+  SELECT payload_id, fetched_at, json_extract(body, '$.data.results') AS found FROM api_payloads
+  WHERE source_name = 'fx_rates_api' AND status_code = 200 AND json_valid(body)),
+records AS (
+  SELECT payload_id, fetched_at, unnest(CASE WHEN json_type(found) = 'ARRAY' THEN json_extract(found, '$[*]') ELSE [found] END) AS r,
+         generate_subscripts(CASE WHEN json_type(found) = 'ARRAY' THEN json_extract(found, '$[*]') ELSE [found] END, 1) AS no FROM answers),
+rates AS (
+  SELECT upper(trim(r->>'currency')) AS currency, try_cast(r->>'rate_date' AS DATE) AS day, try_cast(r->>'rate' AS DOUBLE) AS rate
+  FROM records WHERE regexp_full_match(r->>'rate_date', '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_cast(r->>'rate' AS DOUBLE) > 0
+  QUALIFY row_number() OVER (PARTITION BY currency, day ORDER BY fetched_at DESC, payload_id DESC, no DESC) = 1),
+ledger AS (SELECT *, upper(trim(currency)) AS code, posting_date::DATE AS day FROM gl_postings),
+valued AS (
+  SELECT l.*, CASE WHEN l.code = 'USD' THEN 1 ELSE r.rate END AS valid
+  FROM ledger l ASOF LEFT JOIN rates r ON l.code = r.currency AND l.day >= r.day)
+SELECT date_trunc('month', day)::DATE AS month, business_unit, count(*) AS rows,
+       count(*) FILTER (WHERE amount IS NOT NULL AND valid IS NULL) AS unconverted, sum(amount / valid) AS amount_usd
+FROM valued GROUP BY ALL
+"""
