@@ -20,22 +20,26 @@ from tidepool.tables import read_table
 
 
 def known_language(spark: SparkSession, documents: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents without a letter, and jumbles in which no language has
-    even a third of the words."""
+    """Drop documents without a letter, null texts among them, and jumbles in which
+    no language has even a third of the words.  If no document names its language,
+    there is nothing to learn from and every text with a letter stays."""
     model = language_id.train(documents)
-    whole = documents.select(F.struct("*").alias("whole"), "text")
-    return language_id.predict(whole, model, keep=("whole",)).where(F.col("score") >= 1 / 3).select("whole.*")
+    others = F.struct(*[c for c in documents.columns if c != "text"])
+    found = language_id.predict(documents.select(others.alias("others"), "text"), model, keep=("others", "text"))
+    known = F.col("score") >= 1 / 3 if model.languages else F.col("text").rlike("\\p{L}")
+    return found.where(known).select("others.*", "text").select(*documents.columns)
 
 
 def good_quality(spark: SparkSession, documents: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents that the rules find more likely bad than good."""
+    """Drop documents that the rules find more likely bad than good.  A document
+    with several labels counts with the smallest one."""
     _, rules = quality_model(documents, read_table(spark, base_dir, "labels"), F.lit(True))
     whole = documents.select(F.struct("*").alias("whole"), "text")
     return quality_rules.statistics(whole).where(rules.score() >= 0.5).select("whole.*")
 
 
 def one_of_each(spark: SparkSession, documents: DataFrame, base_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies, and one of equal rows."""
     found = ngram_join.near_duplicates(documents).where("kept").select(F.col("doc_id").alias("kept_id"), "text_hash")
     found = saved(found, "kept")
     once = found.distinct()
@@ -47,8 +51,14 @@ def one_of_each(spark: SparkSession, documents: DataFrame, base_dir: str) -> Dat
 
 
 def mixed(spark: SparkSession, documents: DataFrame, base_dir: str) -> DataFrame:
-    """Choose documents so that the sources' tokens meet their target weights."""
-    return mixing.mix(documents, source_tree(), MIXTURE, share=0.7).select(*documents.columns)
+    """Choose documents so that the sources' words meet their target weights.
+
+    No document is repeated, so weights can only be met by leaving out some of the
+    plentiful sources: the mixture has seven tenths of all words.
+    """
+    own = {"epoch": "__epoch"}  # the mixture adds a column of this name
+    mixture = mixing.mix(documents.withColumnsRenamed(own), source_tree(), MIXTURE, share=0.7)
+    return mixture.drop("epoch").withColumnsRenamed({new: old for old, new in own.items()}).select(*documents.columns)
 
 
 def packed(spark: SparkSession, documents: DataFrame, base_dir: str) -> DataFrame:

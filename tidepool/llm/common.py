@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -54,6 +55,18 @@ def usable_vectors(table: DataFrame, key: str, vector: str, size: int) -> DataFr
     return saved(rows.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.col(vector).alias("vector")), "vectors")
 
 
+def slices(batch: pa.RecordBatch, text: str, rows: int, size: int) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of at most so many rows and about so many bytes of
+    text; a longer text makes up a slice of its own."""
+    upto = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < batch.num_rows:
+        full = int(np.searchsorted(upto, (upto[start - 1] if start else 0) + size))
+        end = min(start + rows, max(start + 1, full))
+        yield batch.slice(start, end - start)
+        start = end
+
+
 def parts(spark: SparkSession, rows: int, each: int) -> int:
     """Partitions for ``rows`` rows of about ``each`` a partition, no fewer than the session shuffles into."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // each))

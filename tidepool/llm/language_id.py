@@ -23,13 +23,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, MapType, StringType, StructType
 
 from tidepool.llm.chains import Chains, spans
-from tidepool.llm.common import map_arrow
+from tidepool.llm.common import map_arrow, slices
 
 UNKNOWN = "und"
 WORD = re.compile(r"[^\W\d_]+")
 BUCKETS = 1 << 16
 PIECE = 12  # words that a training chain takes from one text at a time
-TOKENS_AT_ONCE = 1_500_000
+TOKENS_AT_ONCE = 400_000
+BYTES_AT_ONCE = 3_000_000  # of text
 
 
 @dataclass
@@ -184,23 +185,24 @@ def predict(documents: DataFrame, model: WordModel, *, text: str = "text", keep:
     """``keep`` and, for each row, ``lang_pred`` (the language of most of its
     words; ``und`` for a null text or one without a letter), ``score`` (that
     language's share of the words, 0 for ``und``) and ``shares`` (of each
-    language).  Other columns of ``documents`` play no part."""
+    language).  Repeated rows are labelled alike.  Other columns of ``documents`` play no part."""
     languages = model.languages
-    columns = documents.select(*keep, F.col(text).alias("__text"))
+    source = text if text in keep else "__text"
+    columns = documents.select(*keep) if text in keep else documents.select(*keep, F.col(text).alias("__text"))
+    kept = [columns.schema[name] for name in keep]
     kind = pa.map_(pa.string(), pa.float64())
 
-    def label(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in source:
-            for at in range(0, whole.num_rows, 2_500):
-                batch = whole.slice(at, 2_500)
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in slices(whole, source, 2_500, BYTES_AT_ONCE):
                 best, score = [UNKNOWN] * batch.num_rows, np.zeros(batch.num_rows)
                 shares: list[list[tuple[str, float]]] = [[] for _ in best]
                 if languages:
-                    for i, counts in label_texts(batch.column(batch.num_columns - 1).to_pylist(), model):
+                    for i, counts in label_texts(batch.column(source).to_pylist(), model):
                         part = counts / counts.sum()
                         best[i], score[i] = languages[int(part.argmax())], min(1.0, float(part.max()))
                         shares[i] = list(zip(languages, part.tolist()))
-                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(best), pa.array(score), pa.array(shares, kind)], [*keep, "lang_pred", "score", "shares"])
+                yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], pa.array(best), pa.array(score), pa.array(shares, kind)], [*keep, "lang_pred", "score", "shares"])
 
-    schema = StructType(columns.schema.fields[:-1]).add("lang_pred", StringType()).add("score", DoubleType())
+    schema = StructType(kept).add("lang_pred", StringType()).add("score", DoubleType())
     return map_arrow(columns, label, schema.add("shares", MapType(StringType(), DoubleType())))

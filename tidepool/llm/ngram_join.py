@@ -141,10 +141,10 @@ def near_duplicates(documents: DataFrame, *, text: str = "text", key: str = "doc
 def _verified(documents: DataFrame, heads: DataFrame, families: DataFrame, n: int, threshold: float) -> DataFrame:
     """``node``, ``links`` and ``other`` (a node that it is connected with) from
     comparing the full n-gram sets of all classes of each family."""
-    members = families.join(heads.select("node", "copies", "key", "digest", "size"), "node")
+    members = families.join(heads.select("node", "copies", "key", "text_hash", "digest", "size"), "node")
     sizes = members.groupBy("component").agg(F.greatest(F.ceil(F.count("*") / TILE), F.ceil(F.sum("size") / TILE_NGRAMS)).cast("int").alias("sides"))
-    asked = members.join(sizes, "component").select(F.col("key").alias("its_key"), "node", "copies", "digest", "component", "sides", F.pmod(F.xxhash64("node"), "sides").cast("int").alias("side"))
-    with_text = documents.join(asked, F.col("key").eqNullSafe(F.col("its_key")))
+    asked = members.join(sizes, "component").select(F.col("key").alias("its_key"), F.col("text_hash").alias("its_hash"), "node", "copies", "digest", "component", "sides", F.pmod(F.xxhash64("node"), "sides").cast("int").alias("side"))
+    with_text = documents.join(asked, (F.col("text_hash") == F.col("its_hash")) & F.col("key").eqNullSafe(F.col("its_key")))
 
     def to_sets(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Repeated keys can bring a class another row's text; the digest tells."""

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidepool.llm.common import map_arrow, saved
+from tidepool.llm.common import map_arrow, saved, slices
 from tidepool.llm.token_counts import FIELDS, SPACE
 from tidepool.llm.tokens import byte_symbols
 
@@ -177,19 +177,10 @@ def align(documents: DataFrame, byte_path: str, piece_path: str, *, text: str =
         schema = schema.add(name, "long")
     schema = StructType([*schema.add("groups_sha256", "string").fields, *documents.sparkSession.createDataFrame([], POSTINGS).schema.fields])
 
-    def blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        sizes = np.cumsum([len(t.as_buffer() or b"") if t.is_valid else 0 for t in batch.column("__text")])
-        start = 0
-        while start < batch.num_rows:
-            base = sizes[start - 1] if start else 0
-            end = min(start + BLOCK, max(start + 1, int(np.searchsorted(sizes, base + BLOCK_BYTES))))
-            yield batch.slice(start, end - start)
-            start = end
-
     def read(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = field_pairs(byte_path, piece_path)
         target = None
-        for batch in (b for whole in source for b in blocks(whole)):
+        for batch in (b for whole in source for b in slices(whole, "__text", BLOCK, BLOCK_BYTES)):
             if target is None:
                 kinds = {"string": pa.string(), "bigint": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
                 target = pa.schema([batch.schema.field("kept"), *(pa.field(f.name, kinds[f.dataType.simpleString()]) for f in schema.fields[1:])])
