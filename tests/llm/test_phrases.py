@@ -58,3 +58,8 @@ def test_scores_stay_exact_beyond_64_bits(spark):
     frame = spark.createDataFrame([("en", 1, "x", l), ("en", 1, "y", r), ("en", 2, "x y", a)], phrases.COUNTS)
     found = phrases.rank(frame, least=10, top=5, cover=50).first()
     assert found.score == 10**6 * a * a // (l * r)
+
+
+def test_phrases_that_are_all_frequent_at_once_are_counted(spark):
+    documents = spark.createDataFrame([(i, "one two three", "en") for i in range(80)], "doc_id long, text string, lang string").coalesce(1)
+    assert [(r.phrase, r.a, r.score) for r in phrases.collocations(documents).collect()] == [("one two three", 80, 1_000_000)]

@@ -4,9 +4,9 @@ Phrases are counted by dynamic itemset counting.  The texts lie in shards that
 are scanned in turn, over and over.  Words are counted from the first scan on;
 a longer phrase joins in as soon as both phrases that it consists of, all but its
 last word and all but its first, have been seen often enough, and it stays for
-one full cycle.  Numbers of words are added up after every scan; pairs are many,
-so that theirs are added up only once all have gone through their cycle, and until
-then a pair lets longer phrases in if a single scan has seen it often enough.  So phrases of all lengths are counted in the same scans, and
+one full cycle.  A single scan may have seen a phrase often enough; what all scans
+have seen is added up once for each length, when its phrases have gone through
+their cycle.  So phrases of all lengths are counted in the same scans, and
 those that cannot be frequent are hardly ever counted at all.
 
 What has been seen often enough is known to all tasks by two tables of fixed
@@ -159,22 +159,20 @@ def counts(documents: DataFrame, *, text: str = "text", lang: str = "lang", leas
     texts.where("words is not null").write.mode("overwrite").partitionBy("shard").parquet(path)
     texts = documents.sparkSession.read.schema("lang string, words string, shard int").parquet(path)
     levels = np.full((2, SLOTS), NEVER, np.uint8)
-    found, scan = [], 0
-    words = pairs = None
-    while scan < shards or scan <= last_level(levels) + shards:
+    found, totals, scan = [], [], 0
+    ends = shards - 1  # the scan that ends the last cycle of phrases of the length to be added up next
+    while len(totals) < LONGEST:
         found.append(scan_shard(texts, levels, scan, shards))
-        if scan < shards:
-            new = found[-1].where("size = 1")
-            words = saved(summed([words, new] if words else [new]), "words")
-            mark_frequent(words.where(F.col("n") >= least), levels, scan)
-        if pairs is None and scan >= shards - 1 and scan == last_level(levels[:1]) + shards:
-            pairs = saved(summed([f.where("size = 2") for f in found]).where(F.col("n") >= least), "pairs")
-            mark_frequent(pairs, levels, scan)
-        else:
-            mark_frequent(found[-1].where((F.col("size") == 2) & (F.col("n") >= least)), levels, scan)
+        mark_frequent(found[-1].where((F.col("size") < LONGEST) & (F.col("n") >= least)), levels, scan)
+        while len(totals) < LONGEST and scan >= ends:
+            size = len(totals) + 1
+            total = summed([f.where(F.col("size") == size) for f in found])
+            totals.append(saved(total if size == 1 else total.where(F.col("n") >= least), "phrase-totals"))
+            if size < LONGEST:
+                mark_frequent(totals[-1].where(F.col("n") >= least), levels, scan)
+                ends = last_level(levels[size - 1]) + shards
         scan += 1
-    triples = summed([f.where("size = 3") for f in found]).where(F.col("n") >= least)
-    return saved(words.union(pairs).union(triples) if pairs else words, "phrases")
+    return reduce(DataFrame.union, totals)
 
 
 def last_level(levels: np.ndarray) -> int:
@@ -217,6 +215,10 @@ def rank(found: DataFrame, least: int, top: int, cover: int) -> DataFrame:
     score = F.expr(f"(cast(1000000 as decimal(7, 0)) * {exact['a']} * {exact['a']}) div ({exact['l']} * {exact['r']})").cast("long")
     best = cut.groupBy("lang", "phrase", "a").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("best"))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = best.select("lang", "phrase", "a", "best.l", "best.r", "best.score").withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
+    # A language may hold most phrases: the best are first sought in parts of them.
+    part = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(64))).orderBy(F.desc("score"), F.desc("a"), "phrase")
+    ranked = best.select("lang", "phrase", "a", "best.l", "best.r", "best.score")
+    for window in (part, order):
+        ranked = ranked.withColumn("rank", F.row_number().over(window).cast("long")).where(F.col("rank") <= top)
     sizes = found.where("size = 1").groupBy("lang").agg(F.sum("n").alias("n"))
     return ranked.join(sizes, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
