@@ -16,7 +16,6 @@ counted without need, but never missed or counted for less than a cycle.
 
 from __future__ import annotations
 
-import string
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
@@ -32,7 +31,7 @@ from tidepool.llm.common import map_arrow, saved
 from tidepool.session import scratch_path
 
 LONGEST = 3  # words in a phrase
-BREAK = "[.,;:!?\\x0A-\\x0D]+"  # phrases do not reach over these
+BREAKS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", b"." * 9)  # phrases reach over none of these, nor over a full stop
 SLOTS = 1 << 22  # the two tables take a byte for each, at any size of the corpus
 NEVER = 255
 SCAN_BYTES = 8_000_000  # of text, whose phrases a task counts at a time
@@ -115,7 +114,8 @@ def scan_shard(texts: DataFrame, levels: np.ndarray, scan: int, shards: int) ->
 
         for batch in source:
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("words")):
-                waiting[lang].append(text.as_buffer().to_pybytes())
+                plain = text.as_buffer().to_pybytes().lower()  # of bytes: A to Z only
+                waiting[lang].append(plain.translate(BREAKS).replace(b".", b" . "))
                 size += len(waiting[lang][-1])
                 if size > SCAN_BYTES:
                     yield from counted()
@@ -153,8 +153,7 @@ def mark_frequent(frequent: DataFrame, levels: np.ndarray, scan: int) -> None:
 def counts(documents: DataFrame, *, text: str = "text", lang: str = "lang", least: int = 10, shards: int = 4) -> DataFrame:
     """``lang``, ``size``, ``phrase`` and ``n`` of all phrases of up to three
     words found at least ``least`` times, and of all single words."""
-    lower = F.translate(F.col(text), string.ascii_uppercase, string.ascii_lowercase)
-    texts = documents.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.regexp_replace(lower, BREAK, " . ").alias("words"), (F.monotonically_increasing_id() % shards).cast("int").alias("shard"))
+    texts = documents.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.col(text).alias("words"), (F.monotonically_increasing_id() % shards).cast("int").alias("shard"))
     path = scratch_path(documents.sparkSession, "shards")
     texts.where("words is not null").write.mode("overwrite").partitionBy("shard").parquet(path)
     texts = documents.sparkSession.read.schema("lang string, words string, shard int").parquet(path)
