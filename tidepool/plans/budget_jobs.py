@@ -79,16 +79,8 @@ def load_replacing(landing: Landing, store: LoadStore, import_name: str) -> Dest
     else:
         destination.replace_runs(rows)
 
-    end = datetime.now(timezone.utc).replace(tzinfo=None)
-    missing = lambda kind: F.lit(None).cast(kind)
-    store.run_log.append(runs.select(
-        "run_id", F.lit(spec.pipeline_name).alias("pipeline_name"), "import_name", F.lit(f"extract_and_load_{import_name}").alias("asset_name"),
-        F.when(F.col("gate_open"), "SUCCESS").otherwise("FAILURE").alias("status"),
-        F.when(F.col("gate_open").isNull(), "empty file").when(~F.col("gate_open"), "quality gate closed").alias("message"),
-        missing("string").alias("error_details"), missing("string").alias("resolution_steps"),
-        F.lit(start).cast("timestamp_ntz").alias("start_time"), F.lit(end).cast("timestamp_ntz").alias("end_time"),
-        F.when(F.col("gate_open"), F.col("rows")).alias("rows_processed"),
-    ))
+    message = F.when(F.col("gate_open").isNull(), "empty file").when(~F.col("gate_open"), "quality gate closed")
+    store.log_runs(spec, runs.withColumn("message", message), start)
     store.advance(import_name, last, cursor)
     for run in passed.select("run_id").toLocalIterator():
         staging.purge(run.run_id)
