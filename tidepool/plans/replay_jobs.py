@@ -1,4 +1,4 @@
-"""Backfill of every configured import, custom parsers and SQL transforms."""
+"""Backfill of every configured import, and custom parsers."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidepool.operators.parsers import PARSERS, parse_with
 from tidepool.operators.quality import q
-from tidepool.operators.staging import StagingTable, run_id_for
+from tidepool.operators.staging import run_id_for
 from tidepool.plans.landing import Landing, is_zip, mapped_names, parse_import_files
 from tidepool.plans.rules import gate_for_runs, materialized_results
 from tidepool.session import materialize, scratch_path
@@ -63,47 +63,6 @@ def custom_parser(spark: SparkSession, base_dir: str) -> DataFrame:
     return D.to_long(recs, ["import_name", "drop_id", "record_no"]).drop("position")
 
 
-# Default transform of the ledger's staged run: trims text, types numbers and
-# dates and normalises currency codes.  Users supply their own per import.
-LEDGER_TRANSFORM_SQL = """
-SELECT trim(journal_id) AS journal_id,
-       try_cast(journal_line AS INT) AS journal_line,
-       trim(business_unit) AS business_unit,
-       account,
-       rtrim(dept_id) AS dept_id,
-       vendor_id,
-       CAST(coalesce(try_to_timestamp(posting_date, 'yyyy-MM-dd'), try_to_timestamp(posting_date, 'MM/dd/yyyy')) AS TIMESTAMP_NTZ) AS posting_date,
-       try_cast(amount AS DOUBLE) AS amount,
-       upper(trim(currency)) AS currency,
-       trim(line_descr) AS line_descr
-FROM {staged}
-WHERE run_id = :run_id
-"""
-
-
-def sql_transform_run(spark: SparkSession, staged: DataFrame, query: str, run_id: str) -> DataFrame:
-    """Run user SQL over one staged run: ``{staged}`` names the staging
-    table and ``:run_id`` the run."""
-    return spark.sql(query, args={"run_id": run_id}, staged=staged)
-
-
-def sql_transform(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The newest ledger file staged and transformed by the ledger SQL."""
-    landing = Landing(spark, base_dir)
-    spec = landing.specs["gl_journal_daily"]
-    newest = landing.newest(["gl_journal_daily"]).where(_non_empty())
-    recs = parse_import_files(landing, newest)
-    cols = [dst for _, dst in spec.mapping.pairs]
-    staged = recs.select("import_name", "drop_id", "record_no", *[D.pick(F.col("names"), F.col("fields"), c).alias(c) for c in cols])
-    staged = staged.withColumn("run_id", run_id_for(F.col("import_name"), F.col("drop_id")))
-    st = StagingTable(spark, scratch_path(spark, "sql_transform") + "/stg_gl_journal", staged.schema)
-    st.stage(staged)
-    ids = [r.run_id for r in st.read().select("run_id").distinct().collect()]
-    if not ids:
-        return sql_transform_run(spark, st.read(), LEDGER_TRANSFORM_SQL, "")
-    return sql_transform_run(spark, st.read(), LEDGER_TRANSFORM_SQL, ids[0])
-
-
 def load_modes(landing: Landing, runs: DataFrame) -> DataFrame:
     """Mode of every run by the load-mode rules (first match wins): a
     dependent import appends; an inactive import with a switch target
