@@ -9,6 +9,10 @@ Both pick the smallest suffix that is not yet taken by an earlier result, so
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from itertools import count
+from typing import Optional
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,6 +40,15 @@ def dot_names(names: Column) -> Column:
     return dedupe(F.transform(names, lambda x: F.coalesce(x, F.lit(""))), ".")
 
 
+def unique_names(names: Iterable[Optional[str]]) -> list[str]:
+    """:func:`dot_names` of a plain list, for files that Python reads."""
+    found: list[str] = []
+    for name in (n or "" for n in names):
+        free = (f"{name}.{k}" for k in count(1))
+        found.append(name if name not in found else next(n for n in free if n not in found))
+    return found
+
+
 def underscore_names(names: Column, clean_breaks: bool = False) -> Column:
     """Typed/document-reader style: trimmed, blank -> Column, repeats _1, _2."""
 

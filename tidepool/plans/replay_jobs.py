@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidepool.operators.parsers import PARSERS, parse_with
+from tidepool.operators.parsers import FILE_FUNCTIONS, parse_with
 from tidepool.operators.quality import q
 from tidepool.operators.staging import run_id_for
 from tidepool.plans.landing import Landing, is_zip, mapped_names, parse_import_files
@@ -36,8 +36,8 @@ def import_records(landing: Landing, names) -> DataFrame:
         spec = landing.specs[n]
         if spec.parser_function:
             drops = landing.matched([n]).where(_non_empty())
-            recs = parse_with(spec.parser_function, landing, spec, drops)
-            recs = recs.withColumn("names", mapped_names(F.col("names"), F.col("import_name"), {n: spec.mapping.header_renames()}))
+            recs = parse_with(spec.parser_function, landing, spec, drops).where("error IS NULL")
+            recs = recs.withColumn("names", mapped_names(F.col("names"), F.col("import_name"), landing.renames_map(landing.specs)))
             parts.append(recs.select("import_name", "drop_id", "modified_at", "names", "record_no", "fields"))
         else:
             plain.append(n)
@@ -55,12 +55,18 @@ def import_records(landing: Landing, names) -> DataFrame:
 
 
 def custom_parser(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every file import with a named parser run through the registry; one
-    row per record and column."""
+    """The files of every import that names a parser, as that function reads
+    them: one row per record and column, and one with the ``error`` for each file
+    on which the function failed."""
     landing = Landing(spark, base_dir)
-    names = [s.import_name for s in landing.specs.values() if s.parser_function and s.monitored_directory]
-    recs = import_records(landing, names)
-    return D.to_long(recs, ["import_name", "drop_id", "record_no"]).drop("position")
+    specs = [s for s in landing.specs.values() if s.parser_function and s.monitored_directory]
+    parsed = [parse_with(s.parser_function, landing, s, landing.matched([s.import_name]).where(_non_empty())) for s in specs]
+    if not parsed:
+        return spark.createDataFrame([], "import_name STRING, drop_id BIGINT, record_no INT, column_name STRING, value STRING, error STRING")
+    records = reduce(DataFrame.unionByName, parsed)
+    names = mapped_names(F.col("names"), F.col("import_name"), landing.renames_map(landing.specs))
+    cells = F.transform(names, lambda name, i: F.struct(name.alias("column_name"), F.get("fields", i).alias("value")))
+    return records.select("import_name", "drop_id", "record_no", "error", F.inline_outer(cells)).select("import_name", "drop_id", "record_no", "column_name", "value", "error")
 
 
 def load_modes(landing: Landing, runs: DataFrame) -> DataFrame:
@@ -142,7 +148,7 @@ def replay_all_imports(spark: SparkSession, base_dir: str) -> DataFrame:
     landing = Landing(spark, base_dir)
     names = sorted(
         s.import_name for s in landing.specs.values()
-        if s.monitored_directory and (not s.parser_function or s.parser_function in PARSERS)
+        if s.monitored_directory and (not s.parser_function or s.parser_function in FILE_FUNCTIONS)
     )
     # Parsed once and kept: every later pass reads the materialised runs.
     root = scratch_path(spark, "replay_all_imports")

@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from tidepool.functions.headers import unique_names
 from tidepool.session import ship_python_code
 
 MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
@@ -218,7 +219,7 @@ def _decode_dated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for file, content in enumerate(batch.column("content")):
             try:
                 rows = workbook_rows(content.as_py() or b"", dated=True)
-                header = next(rows, (0, []))[1]
+                header = unique_names(next(rows, (0, []))[1])
                 for part in batched(rows, ROWS_AT_ONCE):
                     numbers, cells = zip(*part)
                     yield rows_of(file, [header] * len(part), numbers, cells, [None] * len(part))
@@ -237,7 +238,6 @@ def dated_records(files: DataFrame) -> DataFrame:
     """
     from pyspark.sql import functions as F
 
-    from tidepool.functions.headers import dot_names
     from tidepool.functions.text import coerce_latin1
 
     ship_python_code()
@@ -246,4 +246,4 @@ def dated_records(files: DataFrame) -> DataFrame:
         schema = schema.add(name, kind)
     rows = files.mapInArrow(_decode_dated, schema)
     filled = F.col("cells").isNull() | F.exists("cells", lambda v: v.isNotNull() & (v != ""))
-    return rows.where(filled).withColumns({"names": dot_names(F.col("names")), "cells": F.transform("cells", coerce_latin1)})
+    return rows.where(filled).withColumn("cells", F.transform("cells", coerce_latin1))
