@@ -127,7 +127,9 @@ def _write_destinations(rows: DataFrame, dests, cols_of, keys_of, path: str) ->
         here = F.col("destination") == dest
         key = F.when(here, F.to_json(F.array(*[q(k) for k in ks]))).otherwise(key)
         key_null = F.when(here, reduce(lambda a, b: a | b, [q(k).isNull() for k in ks])).otherwise(key_null)
-    wide_rows = wide_rows.withColumn("_key", key).withColumn("_knull", key_null)
+    # Rows without a whole key match nothing; a text of their own spreads them over the tasks of the join.
+    alone = F.concat_ws("-", "drop_id", "record_no")
+    wide_rows = wide_rows.withColumn("_key", F.when(key_null, alone).otherwise(key)).withColumn("_knull", key_null)
     first = wide_rows.where(~F.col("_knull")).groupBy("destination", "_key").agg(F.min("drop_id").alias("_first"))
     kept = wide_rows.join(first, ["destination", "_key"], "left").where(
         (F.col("mode") == "truncate") | F.col("_knull") | (F.col("drop_id") == F.col("_first"))
@@ -136,7 +138,9 @@ def _write_destinations(rows: DataFrame, dests, cols_of, keys_of, path: str) ->
         "destination", *[q(c).alias(spaces_to_underscores(c)) for c in cols], "load_timestamp", "import_name", "drop_id",
         run_id_for(F.col("import_name"), F.col("drop_id")).alias("run_id"),
     )
-    out.write.mode("overwrite").partitionBy("destination", "run_id").parquet(path)
+    # One folder per destination, in files of even size: a folder per run would
+    # mean as many files as runs times tasks.
+    out.hint("rebalance", "destination").write.mode("overwrite").partitionBy("destination").parquet(path)
     written = rows.sparkSession.read.parquet(path)
     return written.groupBy("import_name", "drop_id").agg(F.count(F.lit(1)).alias("rows_retained"))
 
@@ -154,9 +158,10 @@ def replay_all_imports(spark: SparkSession, base_dir: str) -> DataFrame:
     root = scratch_path(spark, "replay_all_imports")
     recs = materialize(import_records(landing, names), f"{root}/_work/records")
     runs_meta = recs.groupBy("import_name", "drop_id").agg(F.first("modified_at").alias("modified_at"), F.first("names").alias("names"))
+    runs_meta = materialize(runs_meta, f"{root}/_work/runs")
     results = materialized_results(landing, runs_meta, recs, RUN_KEYS, scratch_path(spark, "replay") + "/rules")
     gate = gate_for_runs(landing, runs_meta, results, RUN_KEYS)
-    runs = runs_meta.join(gate, RUN_KEYS, "left")
+    runs = materialize(runs_meta.join(gate, RUN_KEYS, "left"), f"{root}/_work/gated_runs")
     runs = load_modes(landing, runs)
     dest_of = {s.import_name: s.destinations[0] for s in landing.specs.values()}
     dmap = F.create_map(*[F.lit(x) for kv in dest_of.items() for x in kv])
@@ -174,7 +179,8 @@ def replay_all_imports(spark: SparkSession, base_dir: str) -> DataFrame:
     loads = materialize(loads, f"{root}/_work/loads")
     kept_runs = loads.where("retained").select("import_name", "drop_id", "destination", "mode")
     rows = recs.join(kept_runs, ["import_name", "drop_id"])
-    names = rows.select("destination", F.explode("names").alias("n")).distinct().collect()
+    headers = rows.select("destination", "names").distinct()
+    names = headers.select("destination", F.explode("names").alias("n")).distinct().collect()
     cols_of: dict[str, set] = {}
     for r in names:
         cols_of.setdefault(r.destination, set()).add(r.n)
