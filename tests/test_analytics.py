@@ -139,3 +139,28 @@ def test_forest_scores_are_stable_across_seeds(spark):
     a = A.isolation_scores(y, seed=1)
     b = A.isolation_scores(y, seed=2)
     assert np.max(np.abs(a - b)) < 0.05
+
+
+def test_cosine_top_k_compares_copies_once(spark):
+    # Made up: 3,000 copies of one vector among 40 others, one of them scaled and one zero.
+    rng = np.random.default_rng(5)
+    others = rng.normal(size=(40, 4)).round(3)
+    others[1], others[2] = 2 * others[0], 0
+    rows = [(i, [1.0, 0.0, 0.0, 0.0]) for i in range(3000)] + [(3000 + i, v.tolist()) for i, v in enumerate(others)] + [(3000, others[5].tolist())]
+    got = {}
+    for r in cosine_top_k(spark.createDataFrame(rows, "id BIGINT, v ARRAY<DOUBLE>"), "id", "v", 4, k=3, block_rows=16).collect():
+        got.setdefault(r.vec_id, []).append((r.rank, r.neighbor_id, r.similarity))
+    ids, m = np.array([r[0] for r in rows]), np.array([r[1] for r in rows])
+    norms = np.linalg.norm(m, axis=1)
+    want = {}
+    for i in np.flatnonzero(norms > 0):
+        sim = np.round((m @ m[i]) / np.where(norms > 0, norms, 1) / norms[i], 12)
+        sim[(norms == 0) | (np.arange(len(m)) == i)] = -np.inf
+        want.setdefault(ids[i], []).extend((p, ids[j], sim[j]) for p, j in enumerate(np.lexsort((ids, -sim))[:3], 1))
+    assert {i: sorted((p, n, round(s, 12)) for p, n, s in v) for i, v in got.items()} == {i: sorted(v) for i, v in want.items()}
+
+
+def test_cosine_top_k_sends_each_vector_once_per_block(spark):
+    rows = spark.range(3000).selectExpr("id", "array(sin(id), cos(id * 3), sin(id * 7)) AS v")
+    plan = cosine_top_k(rows, "id", "v", 3)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate explode(") == 1
